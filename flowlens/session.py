@@ -20,7 +20,8 @@ def build_session(
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE with skew-join splitting, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE with skew-join splitting, no UI,
+    no constraint inference."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
@@ -31,6 +32,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Constraint inference grows combinatorially with wide feature projections under
+        # filters (model pipelines drop invalid rows after 31 derived features).
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
