@@ -62,3 +62,23 @@ def defense_coverage(arrivals: DataFrame, key: bytes) -> DataFrame:
 def seal_unlinkability_audit(sealed: DataFrame, key: bytes) -> DataFrame:
     """Plaintexts sealed more than once, and whether any two copies share a ciphertext."""
     return envelope.unlinkability_audit(sealed, key)
+
+
+SEALED_ARRIVAL_SCHEMA = "arrival bigint, nonce binary, ciphertext binary"
+
+
+def stream_replay_filter(spark: SparkSession, folder: str, key: bytes, output: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read sealed arrivals (Parquet files in ``folder``) as a stream and pass each
+    nonce's first verified arrival; records whose tag fails never mark a nonce.  Seen
+    nonces live in the checkpointed state, so a restart passes no nonce twice."""
+    from flowlens.streaming import jobs, sinks
+
+    envelope.validate_key(key)
+    reader = spark.readStream.schema(SEALED_ARRIVAL_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    kept = jobs.replay_filter(reader.parquet(folder), key)
+    out = output_path(spark, output, "replay_filter-out")
+    sinks.run_to_end(sinks.changelog(kept, out, checkpoint or f"{out}-checkpoint"))
+    return sinks.read_changelog(spark, out, ["nonce"]).select("arrival", "record_id")
