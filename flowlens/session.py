@@ -81,3 +81,31 @@ def ensure_parent(path: str) -> None:
     if "://" in path and not path.startswith("file:"):
         return
     os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def materialize(df, name: str, observe: list | None = None):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts lineage like a checkpoint, survives executor loss, and gives the optimizer
+    the table's real size (a checkpoint keeps the estimate of the plan it replaced, and in
+    an iterative job join estimates compound round after round).  Returns the DataFrame
+    and its folder.  With ``observe`` (aggregate columns), also returns their values,
+    computed while the rows are written rather than by another job."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    if observe:
+        from pyspark.sql import Observation
+
+        seen = Observation(name)
+        df.observe(seen, *observe).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path), path, seen.get
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
