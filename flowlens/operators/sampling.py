@@ -83,28 +83,54 @@ def index_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> D
 
 
 def stratified_sample(df: DataFrame, attacks: int = 100, benign: int = 50, seed: int = 42,
-                      label: str = "label", key: str = "record_id") -> DataFrame:
+                      label: str = "label", key: str = "record_id", bucket_rows: int = 1_000_000) -> DataFrame:
     """Exactly ``attacks`` attack rows and ``benign`` benign rows, drawn uniformly with
     replacement; an empty stratum gives no rows.  Adds ``stratum``.
 
-    Rows are numbered within their stratum with ``index_rows``; draw ``j`` of a stratum
-    of n rows picks the row numbered ``floor(u_j * n)``.  The draw table holds
-    attacks + benign rows, a bound set by the caller, so it is broadcast."""
+    Rows are hashed by key into buckets of about ``bucket_rows`` rows.  Bucket sizes give
+    each bucket's first position within its stratum; draw ``j`` of a stratum of n rows
+    picks position ``floor(u_j * n)``, which falls in one bucket.  Only the buckets holding
+    a draw (at most attacks + benign of them) are read again and numbered, so the table is
+    never sorted as a whole and no task holds more than one bucket."""
     spark = df.sparkSession
     stratum = F.when(is_attack(label), F.lit("attack")).when(is_benign(label), F.lit("benign"))
     tagged = df.withColumn("stratum", stratum).filter(F.col("stratum").isNotNull())
-    numbered = index_rows(tagged, ["stratum", key], "__pos")
-    starts = numbered.groupBy("stratum").agg(F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("__size"))
+    buckets = max(1, -(-tagged.count() // bucket_rows))
+    tagged = tagged.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    sizes = tagged.groupBy("stratum", "__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    from pyspark.sql import Window
+
+    # One row per (stratum, bucket): a small table, so a window per stratum over it is cheap.
+    within = Window.partitionBy("stratum").orderBy("__bucket")
+    starts = sizes.withColumns({
+        "__start": F.coalesce(F.sum("__size").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "__total": F.sum("__size").over(Window.partitionBy("stratum")),
+    })
     wanted = spark.createDataFrame([("attack", attacks), ("benign", benign)], "stratum string, k long")
-    draws = wanted.select("stratum", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("draw"))
-    draws = draws.filter(F.col("draw") > 0)
+    draws = wanted.select("stratum", F.explode(F.sequence(F.lit(1), F.greatest(F.col("k"), F.lit(1)))).alias("draw"),
+                          "k").filter(F.col("draw") <= F.col("k"))
     draw_key = F.concat_ws(":", F.col("stratum"), F.col("draw").cast("string"))
-    picks = draws.join(starts, "stratum").select(
-        "stratum",
-        (F.col("__start") + F.floor(keyed_uniform(draw_key, salt(seed, "stratified")) * F.col("__size"))).alias("__pos"),
+    totals = starts.select("stratum", "__total").distinct()
+    positions = draws.join(totals, "stratum").select(
+        "stratum", "draw", F.floor(keyed_uniform(draw_key, salt(seed, "stratified")) * F.col("__total")).alias("__pos")
+    )
+    # The draw table holds attacks + benign rows, a bound set by the caller.
+    d = F.broadcast(positions).alias("d")
+    b = starts.alias("b")
+    picks = d.join(b, (F.col("d.stratum") == F.col("b.stratum")) & (F.col("d.__pos") >= F.col("b.__start"))
+                   & (F.col("d.__pos") < F.col("b.__start") + F.col("b.__size"))).select(
+        F.col("d.stratum").alias("stratum"), F.col("b.__bucket").alias("__bucket"),
+        (F.col("d.__pos") - F.col("b.__start") + 1).alias("__local"),
+    )
+    picks = picks.checkpoint(eager=True)
+    chosen = tagged.join(F.broadcast(picks.select("stratum", "__bucket").distinct()), ["stratum", "__bucket"],
+                         "left_semi")
+    order = [F.col(key)] + [F.col(c) for c in df.columns if c != key]
+    numbered = chosen.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("stratum", "__bucket").orderBy(*order))
     )
-    out = numbered.join(F.broadcast(picks), ["stratum", "__pos"])
-    return out.drop("__pos")
+    out = numbered.join(F.broadcast(picks), ["stratum", "__bucket", "__local"])
+    return out.drop("__bucket", "__local")
 
 
 def assign_endpoints(df: DataFrame, layout: str = "one", hosts: int = 255, seed: int = 42,

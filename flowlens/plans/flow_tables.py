@@ -68,16 +68,20 @@ def flow_dedup(spark: SparkSession, data_dir: str, output: str | None = None,
                report: Report = report_to_log) -> DataFrame:
     """Remove rows delivered twice (one row per record_id), report repeated rows and
     records whose content repeats under another record_id, and write the table."""
+    from pyspark.sql import Observation
+
     df = flows(spark, data_dir)
-    unique = dedup.dedup_records(df)
+    read = Observation("flow_dedup_input")
+    unique = dedup.dedup_records(df.observe(read, F.count(F.lit(1)).alias("rows")))
     path = output_path(spark, output, "flow_dedup")
     unique.write.mode("overwrite").parquet(path)
-    stats = dedup.duplicate_report(df).first()
+    written = spark.read.parquet(path).select(*FLOW_COLUMNS)
+    stats = dedup.duplicate_report(written).first()
     report(
-        f"repeated rows removed: {stats['repeated_rows_removed']}; "
+        f"repeated rows removed: {read.get['rows'] - stats['records']}; "
         f"records whose content repeats under another record_id: {stats['records_with_repeated_content']}"
     )
-    return spark.read.parquet(path).select(*FLOW_COLUMNS)
+    return written
 
 
 PARTITIONED_FLOW_EXPORT_SQL = """
