@@ -33,11 +33,16 @@ def flow_profile(df: DataFrame, features: Sequence[str] = FEATURES, key: str = "
         if dict(df.dtypes)[c] in ("double", "float"):
             ok = ok & ~F.isnan(x)
         complete = complete & ok
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Two levels instead of a distinct aggregate: rows collapse per key (combined map-side),
+    # then keys are counted, so no row is expanded and no key needs one task.
+    per_key = df.groupBy(F.col(key).alias("__key")).agg(
+        F.count(F.lit(1)).alias("__rows"), F.count_if(complete).alias("__complete")
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.lit(len(features)).cast("int").alias("features"),
-        F.count_if(complete).alias("complete_rows"),
-        F.count_distinct(F.col(key)).alias("distinct_records"),
+        F.coalesce(F.sum("__complete"), F.lit(0)).cast("bigint").alias("complete_rows"),
+        F.count("__key").alias("distinct_records"),
     )
 
 
@@ -150,12 +155,19 @@ def label_index_table(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def hourly_traffic_profile(df: DataFrame, ts: str = "ts", label: str = LABEL) -> DataFrame:
-    """Per UTC hour: flows, attack flows, bytes both ways, distinct sources, attack share."""
-    out = df.groupBy(utc_hour(ts).alias("hour")).agg(
+    """Per UTC hour: flows, attack flows, bytes both ways, distinct sources, attack share.
+
+    Flows collapse per (hour, source) first, so a busy hour is combined map-side."""
+    per_source = df.groupBy(utc_hour(ts).alias("hour"), F.col("source_ip")).agg(
         F.count(F.lit(1)).alias("flows"),
         F.count_if(is_attack(label)).alias("attack_flows"),
-        F.sum(F.col("total_length_fwd_packets") + F.col("total_length_bwd_packets")).cast("bigint").alias("bytes"),
-        F.count_distinct("source_ip").alias("sources"),
+        F.sum(F.col("total_length_fwd_packets") + F.col("total_length_bwd_packets")).alias("bytes"),
+    )
+    out = per_source.groupBy("hour").agg(
+        F.sum("flows").cast("bigint").alias("flows"),
+        F.sum("attack_flows").cast("bigint").alias("attack_flows"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+        F.count("source_ip").alias("sources"),
     )
     return out.withColumn("attack_pct", F.lit(100.0) * F.col("attack_flows") / F.col("flows"))
 

@@ -22,6 +22,7 @@ from flowlens.operators.models import (
     MODEL_NAMES,
     compare_models,
     cross_validate,
+    cross_validate_models,
     evaluate_predictions,
     feature_importance,
     fit_flow_model,
@@ -184,25 +185,21 @@ def forest_cross_validation(spark: SparkSession, data_dir: str, target: float =
 def model_cross_validation_comparison(spark: SparkSession, data_dir: str,
                                       report: Report = report_to_log) -> DataFrame:
     """Cross-validate four classifiers over five folds of a 10% sample; one row per
-    (model, fold).  A failing model gets null metrics and the others go on."""
+    (model, fold).  Labels are indexed and features centred and scaled once per fold on
+    the other four folds.  A failing model gets null metrics and the others go on."""
     sample = sampling.sample_flows(labelled_flows(spark, data_dir), 0.1, SEED)
-    folded = sample.withColumn("fold", sampling.fold_column(5, SEED)).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = sample.withColumn("fold", sampling.fold_column(5, SEED))
     params = {"logistic_regression": {"iterations": 10}, "decision_tree": {"depth": 5},
               "random_forest": {"trees": 50, "depth": 10}, "naive_bayes": {}}
-    fold_rows = {k: r["c"] for k, r in ((r["fold"], r) for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("c")).collect())}
-    rows = []
-    try:
-        for name in MODEL_NAMES:
-            try:
-                folds = cross_validate(folded, "fold", 5, lambda n=name: make_classifier(n, seed=SEED, **params[n]),
-                                       FEATURES, center=True)
-                rows += [(name, f["fold"], f["test_rows"], f["accuracy"], f["weighted_f1"]) for f in folds]
-            except Exception as exc:  # a failing model keeps null metrics, the others still run
-                report(f"{name} failed: {type(exc).__name__}: {exc}")
-                rows += [(name, k, fold_rows.get(k, 0), None, None) for k in range(5)]
-    finally:
-        folded.unpersist()
-    out = spark.createDataFrame(rows, "model string, fold int, test_rows bigint, accuracy double, weighted_f1 double")
+    makers = {name: (lambda n=name: make_classifier(n, seed=SEED, **params[n])) for name in MODEL_NAMES}
+    rows = cross_validate_models(folded, "fold", 5, makers, FEATURES, center=True)
+    for r in rows:
+        if r["error"]:
+            report(f"{r['model']} failed on fold {r['fold']}: {r['error']}")
+    out = spark.createDataFrame(
+        [(r["model"], r["fold"], r["test_rows"], r["accuracy"], r["weighted_f1"]) for r in rows],
+        "model string, fold int, test_rows bigint, accuracy double, weighted_f1 double",
+    )
     report("fold summary:\n" + show_text(metrics.fold_summary(out), 10))
     return out
 
