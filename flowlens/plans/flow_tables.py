@@ -187,3 +187,28 @@ def assign_pseudo_endpoints(spark: SparkSession, data_dir: str, layout: str = "o
     """Stand-in source and destination addresses for graph jobs on anonymised flows."""
     out = sampling.assign_endpoints(flows(spark, data_dir).select("record_id"), layout, hosts, seed)
     return out.select("record_id", "src", "dst")
+
+
+ROLE_ENDPOINTS_SQL = (
+    "WITH f AS (SELECT record_id, trim(label) AS t FROM flow_records WHERE trim(label) IS NOT NULL)\n"
+    "SELECT record_id,\n"
+    "  CASE WHEN t <> 'BENIGN' THEN '203.0.' || CAST(1 + floor(" + draw_sql("record_id", salt(42, "role:a"))
+    + " * 113) AS INTEGER) || '.' || CAST(1 + floor(" + draw_sql("record_id", salt(42, "role:b"))
+    + " * 255) AS INTEGER)\n"
+    "       ELSE '192.168.1.' || CAST(2 + floor(" + draw_sql("record_id", salt(42, "role:s")) + " * 253) AS INTEGER) END AS src,\n"
+    "  CASE WHEN t <> 'BENIGN' THEN '192.168.10.50'\n"
+    "       ELSE '192.168.1.' || CAST(2 + floor(" + draw_sql("record_id", salt(42, "role:d")) + " * 253) AS INTEGER) END AS dst,\n"
+    "  CASE WHEN t <> 'BENIGN' THEN 'Attacker' ELSE 'User' END AS role,\n"
+    "  CASE WHEN t <> 'BENIGN' THEN 'red' ELSE 'green' END AS color\n"
+    "FROM f"
+)
+
+
+def role_endpoints(spark: SparkSession, data_dir: str, victim: str = "192.168.10.50", seed: int = 42) -> DataFrame:
+    """Role-based stand-in addresses for labelled flows: benign flows join two hosts of
+    192.168.1.2-254, attacks come from 203.0.1-113.1-255 and all hit one victim.  For graph
+    views of anonymised exports; the addresses encode the label and are never features."""
+    from flowlens.operators.roles import assign_role_endpoints
+
+    out = assign_role_endpoints(flows(spark, data_dir).select("record_id", "label"), victim, seed)
+    return out.select("record_id", "src", "dst", "role", "color")

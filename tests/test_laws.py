@@ -157,3 +157,9 @@ def test_publish_round_trip(spark):
     right = sorted((r.record_id, str(r.flow_bytes_s), r.label) for r in
                    original.select("record_id", "flow_bytes_s", "label").collect())
     assert left == right
+
+
+def test_partition_skew_covers_all_rows(spark):
+    out = profiling.partition_skew(spark, data_dir(SF), 8).collect()
+    assert sum(r.flows for r in out) == flow_records(spark, data_dir(SF)).count()
+    assert len({r.skew_pct for r in out}) == 1 and len(out) <= 8
