@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.session import scratch_path, use_utc
-from flowlens.sources.tables import flow_messages, flow_records, model_scores
+from flowlens.sources.tables import flow_records, model_scores
 
 log = logging.getLogger("flowlens")
 
@@ -29,11 +29,6 @@ def flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_records(spark, data_dir)
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    start(spark)
-    return flow_messages(spark, data_dir)
-
-
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     start(spark)
     return model_scores(spark, data_dir)
