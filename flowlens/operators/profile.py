@@ -139,9 +139,8 @@ def _label_counts(df: DataFrame, label: str) -> DataFrame:
 
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balancing weight per labelled class: total / (classes * class count)."""
-    counts = _label_counts(df, label)
-    totals = counts.agg(F.sum("flows").alias("total"), F.count(F.lit(1)).alias("classes"))
-    weight = totals.select(F.col("total") / F.col("classes")).scalar()
+    counts = _label_counts(df, label).checkpoint(eager=True)
+    weight = counts.agg(F.sum("flows") / F.count(F.lit(1))).scalar()
     return counts.withColumn("weight", weight / F.col("flows"))
 
 
@@ -199,20 +198,19 @@ def capture_window_violations(df: DataFrame, ts: str = "ts", file_col: str = "ca
 def destination_skew(df: DataFrame, key: str = "destination_ip") -> DataFrame:
     """Rows per key, each key's share, and 100 * (max - min) / mean over keys.
 
-    The overall statistics are scalar subqueries over the per-key table, so no step
-    gathers the per-key rows in one task."""
-    per_key = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("flows"))
-    stats = per_key.agg(
+    The per-key table (one row per key) is computed once and checkpointed; the overall
+    statistics are one scalar subquery over it, so no step gathers keys in one task and
+    the flows are read once."""
+    per_key = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("flows")).checkpoint(eager=True)
+    stats = per_key.agg(F.struct(
         F.sum("flows").alias("total"),
         (F.lit(100.0) * (F.max("flows") - F.min("flows")) / F.avg("flows")).alias("skew_pct"),
-    )
-    total = stats.select("total").scalar()
-    skew = stats.select("skew_pct").scalar()
+    )).scalar()
     return per_key.select(
         F.col(key),
         F.col("flows"),
-        (F.col("flows") / total).alias("share"),
-        skew.alias("skew_pct"),
+        (F.col("flows") / stats["total"]).alias("share"),
+        stats["skew_pct"].alias("skew_pct"),
     )
 
 
