@@ -108,7 +108,7 @@ def forest_train_evaluate(spark: SparkSession, data_dir: str, report: Report = r
     fitted = fit_flow_model(train, make_classifier("random_forest", trees=20, depth=10, seed=SEED), center=True)
     pred = score(fitted.model, _label_indexer(fitted.labels).transform(test))
     out = pred.select("record_id", "label", "label_index", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
-    f1 = metrics.evaluate(out, actual="label_index", predicted="prediction").first()["weighted_f1"]
+    f1 = metrics.evaluate_local(out, actual="label_index", predicted="prediction")[()]["weighted_f1"]
     report(f"held-out weighted F1: {f1:.4f}")
     report("sample predictions:\n" + show_text(out, 10))
     return out

@@ -216,3 +216,14 @@ def test_sealing_laws(spark):
     same = envelope.seal_records(flows, key, envelope.payload_json(content), keep=()).checkpoint()
     audit = envelope.unlinkability_audit(same, key).collect()
     assert len(audit) == 1 and audit[0].copies == 50 and audit[0].distinct_ciphertexts == 50 and not audit[0].linked
+
+
+def test_local_summary_matches_dataframe_metrics(spark):
+    cells = [(str(i), str(j), n) for i, row in enumerate(CONFUSION) for j, n in enumerate(row) if n]
+    cells.append(("0", None, 7))
+    local = metrics.summarize_cells(cells)
+    df = spark.createDataFrame(cells, "actual string, predicted string, flows long")
+    row = metrics.summary_from_confusion(df).first()
+    assert local["scored"] == row.scored and local["correct"] == row.correct
+    assert local["accuracy"] == pytest.approx(row.accuracy, abs=1e-15)
+    assert local["weighted_f1"] == pytest.approx(row.weighted_f1, abs=1e-15)
