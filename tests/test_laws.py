@@ -163,3 +163,31 @@ def test_partition_skew_covers_all_rows(spark):
     out = profiling.partition_skew(spark, data_dir(SF), 8).collect()
     assert sum(r.flows for r in out) == flow_records(spark, data_dir(SF)).count()
     assert len({r.skew_pct for r in out}) == 1 and len(out) <= 8
+
+
+def test_converged_pagerank_matches_power_iteration(spark):
+    import numpy as np
+
+    got = {r.id: r.pagerank for r in host_graph.host_pagerank_converged(spark, data_dir(SF)).collect()}
+    pairs = duck(data_dir(SF)).execute(
+        "SELECT DISTINCT source_ip, destination_ip FROM flow_records").fetchall()
+    hosts = sorted({h for p in pairs for h in p})
+    pos = {h: i for i, h in enumerate(hosts)}
+    n = len(hosts)
+    out = np.zeros(n)
+    for a, _ in pairs:
+        out[pos[a]] += 1
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        nxt = np.zeros(n)
+        for a, b in pairs:
+            nxt[pos[b]] += r[pos[a]] / out[pos[a]]
+        sink = r[out == 0].sum()
+        nxt = 0.15 / n + 0.85 * (nxt + sink / n)
+        done = np.abs(nxt - r).sum() < 1e-14
+        r = nxt
+        if done:
+            break
+    assert set(got) == set(hosts)
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
+    assert max(abs(got[h] - r[pos[h]]) for h in hosts) < 1e-4
