@@ -276,16 +276,26 @@ def model_save_reload(spark: SparkSession, data_dir: str, model_path: str | None
     return both.agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(differ).alias("mismatches"))
 
 
+def _fit_together(fits: dict) -> dict:
+    """Run independent model fits as concurrent Spark jobs; returns name -> fitted model."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def adversarial_retrain(spark: SparkSession, data_dir: str, report: Report = report_to_log) -> DataFrame:
     """Retrain the forest on train rows plus perturbed copies and compare both models on
     clean and probed held-out flows."""
     train, test = _split(labelled_flows(spark, data_dir), 0.1)
     augmented = sampling.augment_adversarial(train, 0.05, 1.0, SEED).drop("augmented")
-    models = {
-        "original": fit_flow_model(train, make_classifier("random_forest", trees=50, depth=5, seed=SEED), center=False),
-        "retrained": fit_flow_model(augmented, make_classifier("random_forest", trees=50, depth=5, seed=SEED),
-                                    center=False),
-    }
+    models = _fit_together({
+        "original": lambda: fit_flow_model(train, make_classifier("random_forest", trees=50, depth=5, seed=SEED),
+                                           center=False),
+        "retrained": lambda: fit_flow_model(augmented, make_classifier("random_forest", trees=50, depth=5, seed=SEED),
+                                            center=False),
+    })
     frames = []
     for name, fitted in models.items():
         clean = score(fitted.model, test).withColumnRenamed("predicted_label", "clean_label").drop(
@@ -323,12 +333,13 @@ def weighted_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(labelled_flows(spark, data_dir), 0.05)
     weights = class_weights(train).select("label", F.col("weight").alias("row_weight"))
     weighted_train = train.join(F.broadcast(weights), "label")
-    fits = {
-        "unweighted": fit_flow_model(train, make_classifier("random_forest", trees=50, depth=5, seed=SEED),
-                                     center=False),
-        "weighted": fit_flow_model(weighted_train, make_classifier("random_forest", trees=50, depth=5, seed=SEED,
-                                                                   weight_col="row_weight"), center=False),
-    }
+    fits = _fit_together({
+        "unweighted": lambda: fit_flow_model(train, make_classifier("random_forest", trees=50, depth=5, seed=SEED),
+                                             center=False),
+        "weighted": lambda: fit_flow_model(weighted_train, make_classifier("random_forest", trees=50, depth=5,
+                                                                           seed=SEED, weight_col="row_weight"),
+                                           center=False),
+    })
     frames = [
         score(f.model, test).select(F.lit(name).alias("model"), F.col("label").alias("actual"),
                                     F.col("predicted_label").alias("predicted"))
