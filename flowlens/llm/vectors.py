@@ -24,7 +24,7 @@ from flowlens.llm.components import connected_components
 from flowlens.llm.jaccard import pivot_components, star_edges, whole_groups
 from flowlens.llm.words import mix
 
-TABLES = 8
+TABLES = 6
 ROTATIONS = 2
 BLOCK_ROWS = 4000
 
@@ -103,7 +103,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 keys = buckets(unit, part["label"].to_numpy())
                 coarse = np.round(unit * (127 / np.abs(unit).max(axis=1, keepdims=True))).astype(np.int8)
                 yield pd.DataFrame({"key": keys.ravel(), "node": np.repeat(part["node"].to_numpy(), keys.shape[1]),
-                                    "coarse": np.repeat([c.tobytes() for c in coarse], keys.shape[1])})
+                                    "coarse": [c for c in map(bytes, coarse.view(np.uint8)) for _ in keys[0]]})
 
     turn = math.acos(least)
 
