@@ -30,23 +30,23 @@ class LanguageModel:
     """Log frequencies of words and of n-grams, one value for each language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, list[float]]
+    grams: dict[str, list[float]]
     seen: dict[str, int] = field(default_factory=dict)
     rows: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"seen": {}, "rows": None}
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> list[float]:
         """The word's own log frequencies, or else those of its longest known n-grams."""
         if word in self.words:
             return self.words[word]
         for n in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in grams(word, n) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(column) / len(known) for column in zip(*known, strict=True)]
+        return [0.0] * len(self.languages)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability."""
@@ -72,14 +72,14 @@ class LanguageModel:
         return names, chances
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> dict[str, list[float]]:
     """``{key: log frequency in each language}`` with half a count for unseen ones."""
     if not len(counts):
         return {}
     grid = counts.pivot_table(index=key, columns="lang", values="n", aggfunc="sum", fill_value=0)
     grid = grid.reindex(columns=languages, fill_value=0).sort_index()
     value = np.log((grid.to_numpy(dtype=float) + 0.5) / (grid.to_numpy().sum(axis=0) + 0.5 * len(grid)))
-    return dict(zip(grid.index, value, strict=True))
+    return dict(zip(grid.index, value.tolist(), strict=True))
 
 
 def train_language(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
