@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
-from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,31 @@ from flowlens.llm.common import start, table
 MARK = "▁"  # stands for a space
 REMEMBERED = 400_000
 
+# No piece goes on with anything but a letter after a letter, so a run of letters ends a word.
+_LETTER, _OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
+_WORDS = re.compile(rf"{MARK}*(?:(?![{MARK}\n]){_OTHER})*{_LETTER}+|{MARK}*(?:(?![{MARK}\n]){_OTHER})+|{MARK}+|\n")
+
+
+class Memory(dict):
+    """Numbers of the words met so far, with the ids of each; a new word gets the next number."""
+
+    def __init__(self) -> None:
+        self.apart: dict[tuple[str, str], bool] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.begins, self.sizes, self.ids = array("q"), array("q"), array("i")
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
+_memory: dict[str, Memory] = {}  # kept by a worker process from task to task
+
 
 class PieceModel:
     """A merging vocabulary with one piece for each byte that no other piece covers."""
@@ -37,19 +63,19 @@ class PieceModel:
         self.ids = {source.id_to_piece(i): i for i in ids
                     if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))}
         self.rank = {piece: -source.get_score(i) for piece, i in self.ids.items()}
-        if len(self.bytes) != 256 or any(re.search(f"[^{MARK}]{MARK}|\n.|.\n", piece) for piece in self.ids):
+        if len(self.bytes) != 256 or any(re.search(rf"{_LETTER}{_OTHER}|[^{MARK}]{MARK}|\n.|.\n", piece) for piece in self.ids):
             raise ValueError("the vocabulary must have all byte pieces, and no piece may reach over a word's end")
         self.longest = max(map(len, self.ids))
         self.output = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
         self.output |= {i: bytes([value]) for value, i in self.bytes.items()}
-        self._clear()
-
-    def _clear(self) -> None:
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.path = path
+        self.memory = _memory.setdefault(path, Memory())
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"words": {}, "apart": {}}
+        return self.__dict__ | {"memory": None}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ = state | {"memory": _memory.setdefault(state["path"], Memory())}
 
     def merge(self, text: str) -> list[str]:
         """Join neighbours, best piece first and from the left, until none is a piece."""
@@ -65,23 +91,27 @@ class PieceModel:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the two pieces' text gives just these two pieces."""
-        known = self.apart.get((left, right))
+        known = self.memory.apart.get((left, right))
         if known is None:
-            known = self.apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+            known = self.memory.apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return known
 
-    def learn_words(self, words: Iterable[str]) -> None:
-        """Encode words, keeping the forward table of the prefix that each shares with the next."""
+    def learn_words(self) -> None:
+        """Encode the new words, keeping the forward table of the prefix that each shares with the next."""
+        memory, rank, apart = self.memory, self.rank, self.memory.apart
         last: list[str] = [""]  # last[i]: the piece that ends the first i characters
         before = ""
-        for word in sorted(words):
+        first = len(memory.begins)
+        memory.begins.extend([0] * len(memory.new))
+        memory.sizes.extend([0] * len(memory.new))
+        for number, word in sorted(enumerate(memory.new, first), key=itemgetter(1)):
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 found = word[end - 1]
-                for begin in range(max(0, end - self.longest), end):
+                for begin in range(end - self.longest if end > self.longest else 0, end):
                     piece = word[begin:end]
-                    if piece in self.rank and self.stay_apart(last[begin], piece):
+                    if piece in rank and (apart.get((last[begin], piece)) or self.stay_apart(last[begin], piece)):
                         found = piece
                         break
                 last.append(found)
@@ -89,18 +119,34 @@ class PieceModel:
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
-            self.words[word] = tuple(chain.from_iterable(
-                (self.ids[p],) if p in self.ids else (self.bytes[b] for b in p.encode()) for p in reversed(pieces)))
+            memory.begins[number] = len(memory.ids)
+            for piece in reversed(pieces):
+                if piece in self.ids:
+                    memory.ids.append(self.ids[piece])
+                else:
+                    memory.ids.extend(self.bytes[b] for b in piece.encode())
+            memory.sizes[number] = len(memory.ids) - memory.begins[number]
             before = word
+        memory.new = []
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of each text; null stays null and an empty text has none."""
-        marked = [None if t is None else _WORDS.findall((f" {t}" if t else t).replace(" ", MARK)) for t in texts]
-        if len(self.words) > REMEMBERED or len(self.apart) > 4 * REMEMBERED:
-            self._clear()
-        self.learn_words(set(chain.from_iterable(filter(None, marked))).difference(self.words))
-        return [None if m is None else np.fromiter(chain.from_iterable(map(self.words.__getitem__, m)), np.int32)
-                for m in marked]
+        memory = self.memory
+        if len(memory) > REMEMBERED:
+            memory.forget()
+        if len(memory.apart) > 4 * REMEMBERED:
+            memory.apart.clear()
+        marked = [_WORDS.findall((f" {t}" if t else "").replace(" ", MARK)) for t in texts]
+        words = [np.fromiter(map(memory.__getitem__, m), np.int64, len(m)) for m in marked]
+        self.learn_words()
+        begins, sizes = (np.array(a, dtype=np.int64) for a in (memory.begins, memory.sizes))
+        known, result = np.array(memory.ids, dtype=np.int32), []
+        for text, number in zip(texts, words, strict=True):
+            size = sizes[number]
+            ends = np.cumsum(size)
+            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[number] - ends + size, size)
+            result.append(None if text is None else known[at])
+        return result
 
     def decode(self, ids: Iterable[int] | None) -> str | None:
         if ids is None:
@@ -109,7 +155,6 @@ class PieceModel:
         return text.decode("utf-8", "replace")[1:]
 
 
-_WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
