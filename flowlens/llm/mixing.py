@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
 def clean_share(text: Column) -> Column:
     """Quality weight of a text: the share of letters and spaces, 0.1 at least."""
     other = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
-    return F.greatest(F.lit(0.1), F.coalesce(1 - other / F.length(text), F.lit(0.1)))
+    return F.greatest(F.lit(0.1), F.coalesce(1 - F.try_divide(other, F.length(text)), F.lit(0.1)))
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:

@@ -113,7 +113,7 @@ class ChainModel:
     def decode(self, runs: list[list[str]]) -> list[np.ndarray]:
         """The likeliest tags of each run of words; all runs take each step together."""
         order = sorted(range(len(runs)), key=lambda r: -len(runs[r]))
-        length = np.array([len(runs[r]) for r in order])
+        length = np.array([len(runs[r]) for r in order], dtype=int)
         emit = [self._scores(runs[r]) for r in order]
         best, back = np.zeros((len(runs), len(TAGS))), []
         for i in range(length.max(initial=0)):

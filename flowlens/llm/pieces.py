@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import start, table
 
 MARK = "▁"  # stands for a space
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 # No piece goes on with anything but a letter after a letter, so a run of letters ends a word.
 _LETTER, _OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
