@@ -16,6 +16,7 @@ from flowlens.functions.labels import is_attack, trimmed_label
 from flowlens.functions.timeutil import utc_day, utc_day_start, utc_hour
 from flowlens.operators.cleaning import INF, clean_flows
 from flowlens.schema import FEATURES, LABEL
+from flowlens.session import cut_lineage
 
 
 def _unpivot(one_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -139,7 +140,7 @@ def _label_counts(df: DataFrame, label: str) -> DataFrame:
 
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balancing weight per labelled class: total / (classes * class count)."""
-    counts = _label_counts(df, label).checkpoint(eager=True)
+    counts = cut_lineage(_label_counts(df, label))
     weight = counts.agg(F.sum("flows") / F.count(F.lit(1))).scalar()
     return counts.withColumn("weight", weight / F.col("flows"))
 
@@ -201,7 +202,7 @@ def destination_skew(df: DataFrame, key: str = "destination_ip") -> DataFrame:
     The per-key table (one row per key) is computed once and checkpointed; the overall
     statistics are one scalar subquery over it, so no step gathers keys in one task and
     the flows are read once."""
-    per_key = df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("flows")).checkpoint(eager=True)
+    per_key = cut_lineage(df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("flows")))
     stats = per_key.agg(F.struct(
         F.sum("flows").alias("total"),
         (F.lit(100.0) * (F.max("flows") - F.min("flows")) / F.avg("flows")).alias("skew_pct"),
@@ -214,9 +215,21 @@ def destination_skew(df: DataFrame, key: str = "destination_ip") -> DataFrame:
     )
 
 
-def partition_skew(df: DataFrame) -> DataFrame:
-    """Rows per physical partition and 100 * (max - min) / mean over partitions."""
-    return destination_skew(df.select(F.spark_partition_id().alias("partition")), key="partition")
+def partition_skew(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Rows that a hash partitioning by ``key`` would give each of ``partitions`` parts, empty
+    ones included, with each part's share and 100 * (max - min) / mean.
+
+    The parts are computed as the shuffle would, so no row has to move to be counted."""
+    part = F.pmod(F.hash(key), F.lit(partitions)).cast("int")
+    counts = df.groupBy(part.alias("partition")).agg(F.count(F.lit(1)).alias("n"))
+    every = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition"))
+    rows = cut_lineage(every.join(counts, "partition", "left").select("partition", F.coalesce("n", F.lit(0)).alias("flows")))
+    stats = rows.agg(F.struct(
+        F.sum("flows").alias("total"),
+        F.try_divide(F.lit(100.0) * (F.max("flows") - F.min("flows")), F.avg("flows")).alias("skew_pct"),
+    )).scalar()
+    return rows.select("partition", "flows", F.try_divide(F.col("flows"), stats["total"]).alias("share"),
+                       stats["skew_pct"].alias("skew_pct"))
 
 
 def duration_quantiles(df: DataFrame, value: str = "flow_duration", label: str = LABEL,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.draws import keyed_uniform, salt
 from flowlens.functions.labels import is_attack, is_benign
 from flowlens.schema import FEATURES
+from flowlens.session import cut_lineage
 
 PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -68,7 +69,7 @@ def index_rows(df: DataFrame, order: Sequence[str], name: str = "position") -> D
     The table is range-partitioned and sorted; each row gets a partition-local id, the
     per-partition row counts (one row per partition) give offsets, and a broadcast join
     adds them.  The sorted table is checkpointed so the ids are computed once."""
-    ranked = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
+    ranked = cut_lineage(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), PARTITION_BITS)
     counts = ranked.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     from pyspark.sql import Window
@@ -122,7 +123,7 @@ def stratified_sample(df: DataFrame, attacks: int = 100, benign: int = 50, seed:
         F.col("d.stratum").alias("stratum"), F.col("b.__bucket").alias("__bucket"),
         (F.col("d.__pos") - F.col("b.__start") + 1).alias("__local"),
     )
-    picks = picks.checkpoint(eager=True)
+    picks = cut_lineage(picks)
     chosen = tagged.join(F.broadcast(picks.select("stratum", "__bucket").distinct()), ["stratum", "__bucket"],
                          "left_semi")
     order = [F.col(key)] + [F.col(c) for c in df.columns if c != key]

@@ -39,7 +39,8 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return output if output else scratch_path(spark, name)
 
 
-def show_text(df: DataFrame, n: int = 20) -> str:
-    """A small result rendered as text for a report line (only ``n`` rows reach the driver)."""
-    rows = df.take(n)
+def show_text(df: DataFrame, n: int | None = 20) -> str:
+    """A result rendered as text for a report line: its first ``n`` rows, or all of a table that
+    has a row for each class or pair of classes."""
+    rows = df.collect() if n is None else df.take(n)
     return "\n".join(str(r.asDict()) for r in rows)

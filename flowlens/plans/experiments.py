@@ -35,6 +35,7 @@ from flowlens.operators.profile import class_weights
 from flowlens.plans.common import Report, flows, output_path, report_to_log, show_text
 from flowlens.plans.flow_tables import clean_table
 from flowlens.schema import FEATURES
+from flowlens.session import cut_lineage
 from flowlens.sources.sinks import read_metrics_json, write_metrics_json
 
 SEED = 42
@@ -108,15 +109,17 @@ def forest_train_evaluate(spark: SparkSession, data_dir: str, report: Report = r
     fitted = fit_flow_model(train, make_classifier("random_forest", trees=20, depth=10, seed=SEED), center=True)
     pred = score(fitted.model, _label_indexer(fitted.labels).transform(test))
     out = pred.select("record_id", "label", "label_index", "prediction").persist(StorageLevel.MEMORY_AND_DISK)
-    f1 = metrics.evaluate_local(out, actual="label_index", predicted="prediction")[()]["weighted_f1"]
-    report(f"held-out weighted F1: {f1:.4f}")
+    f1 = metrics.evaluate_local(out, actual="label_index", predicted="prediction").get((), {}).get("weighted_f1")
+    report("no test row was left" if f1 is None else f"held-out weighted F1: {f1:.4f}")
     report("sample predictions:\n" + show_text(out, 10))
     return out
 
 
-def model_comparison(spark: SparkSession, data_dir: str, report: Report = report_to_log) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, report: Report = report_to_log,
+                     detected_output: str | None = None) -> DataFrame:
     """Train four classifiers on one split of a 10% sample and compare held-out accuracy
-    and weighted F1; report the best model's confusion matrix and its detected attacks."""
+    and weighted F1; report the best model's confusion matrix and write all attack flows that it
+    detected, with their record ids, as a Parquet table."""
     train, test = _split(labelled_flows(spark, data_dir), 0.1)
     params = {
         "logistic_regression": {"iterations": 10},
@@ -124,17 +127,19 @@ def model_comparison(spark: SparkSession, data_dir: str, report: Report = report
         "random_forest": {"trees": 50, "depth": 10},
         "naive_bayes": {},
     }
-    results = compare_models(train, test, MODEL_NAMES, FEATURES, True, params)
+    results = compare_models(train, test, MODEL_NAMES, FEATURES, True, params, keep=["record_id"])
     ok = [r for r in results if r["weighted_f1"] is not None]
     ranked = sorted(ok, key=lambda r: (-r["weighted_f1"], r["model"]))
     ranks = {r["model"]: i + 1 for i, r in enumerate(ranked)}
     if ranked:
-        best = ranked[0]["predictions"].select(trimmed_label("label").alias("actual"),
+        best = ranked[0]["predictions"].select("record_id", trimmed_label("label").alias("actual"),
                                                F.col("predicted_label").alias("predicted"))
         cells = metrics.confusion(best).orderBy("actual", "predicted")
-        report(f"confusion matrix of {ranked[0]['model']}:\n" + show_text(cells, 1000))
+        report(f"confusion matrix of {ranked[0]['model']}:\n" + show_text(cells, None))
         hits = best.filter((F.col("actual") != "BENIGN") & (F.col("actual") == F.col("predicted")))
-        report("correctly detected attack flows:\n" + show_text(hits, 20))
+        path = output_path(spark, detected_output, "detected_attacks")
+        hits.write.mode("overwrite").parquet(path)
+        report(f"correctly detected attack flows, all in {path}:\n" + show_text(spark.read.parquet(path)))
     rows = [(r["model"], r["accuracy"], r["weighted_f1"], ranks.get(r["model"]), r["error"]) for r in results]
     schema = "model string, accuracy double, weighted_f1 double, f1_rank int, error string"
     return spark.createDataFrame(rows, schema)
@@ -173,7 +178,7 @@ def forest_cross_validation(spark: SparkSession, data_dir: str, target: float =
     """Report rows per class and class weights of a 5% sample, then five-fold
     cross-validated weighted F1 of a 50-tree, depth-5 forest."""
     sample = sampling.sample_flows(labelled_flows(spark, data_dir), 0.05, SEED)
-    report("rows per class and class weights:\n" + show_text(class_weights(sample).orderBy(F.desc("flows")), 100))
+    report("rows per class and class weights:\n" + show_text(class_weights(sample).orderBy(F.desc("flows")), None))
     folded = sample.withColumn("fold", sampling.fold_column(5, SEED))
     folds = cross_validate(
         folded, "fold", 5, lambda: make_classifier("random_forest", trees=50, depth=5, seed=SEED), FEATURES,
@@ -214,7 +219,7 @@ def drift_evaluation(spark: SparkSession, data_dir: str, output: str | None = No
     # The held-out rows are read three times and perturbed with 93 keyed draws.  Both
     # checkpoints keep the optimizer's constraint inference away from those expressions
     # (it grows combinatorially with them) and read the source only once.
-    test = test.checkpoint(eager=True)
+    test = cut_lineage(test)
     scenarios = (
         test.withColumn("scenario", F.lit("in_domain")).withColumn("order", F.lit(0))
         .unionByName(sampling.drift_scale(test, FEATURES, seed=99).withColumn("scenario", F.lit("moderate_drift"))
@@ -222,7 +227,7 @@ def drift_evaluation(spark: SparkSession, data_dir: str, output: str | None = No
         .unionByName(sampling.drift_scale_noise(test, FEATURES, seed=77).withColumn("scenario", F.lit("heavy_drift"))
                      .withColumn("order", F.lit(2)))
     )
-    scenarios = scenarios.checkpoint(eager=True)
+    scenarios = cut_lineage(scenarios)
     results = evaluate_predictions(score(fitted.model, scenarios), by=["scenario", "order"]).persist()
     path = output_path(spark, output, "drift_results")
     write_metrics_json(results, path)
@@ -316,7 +321,7 @@ def adversarial_retrain(spark: SparkSession, data_dir: str, report: Report = rep
                      (~F.col("probed_label").eqNullSafe(F.col("clean_label"))).alias("changed")),
         )),
     )
-    long = long.checkpoint(eager=True)
+    long = cut_lineage(long)
     evals = metrics.evaluate(long, by=["model", "test_set"])
     changed = long.groupBy("model", "test_set").agg(F.count_if("changed").alias("changed"))
     out = evals.join(changed, ["model", "test_set"]).select(
@@ -329,7 +334,8 @@ def adversarial_retrain(spark: SparkSession, data_dir: str, report: Report = rep
 
 def weighted_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a 50-tree, depth-5 forest with and without class-balancing row weights on a 5%
-    sample's training rows and compare per-class recall on its test rows."""
+    sample's training rows and compare per-class recall on its test rows.  Every class of either part is listed; the recall
+    of a class without test rows is null."""
     train, test = _split(labelled_flows(spark, data_dir), 0.05)
     weights = class_weights(train).select("label", F.col("weight").alias("row_weight"))
     weighted_train = train.join(F.broadcast(weights), "label")
@@ -347,7 +353,10 @@ def weighted_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     rows = frames[0].unionByName(frames[1])
     per_class = metrics.per_class_from_confusion(metrics.materialized_confusion(rows, by=["model"]), by=["model"])
-    return per_class.filter(F.col("support") > 0).select("model", "label", "support", "recall")
+    classes = train.select("label").union(test.select("label")).distinct()
+    every = classes.crossJoin(spark.createDataFrame([(name,) for name in fits], "model string"))
+    return every.join(per_class, ["model", "label"], "left").select(
+        "model", "label", F.coalesce("support", F.lit(0)).alias("support"), "recall")
 
 
 def _nb_sql() -> str:

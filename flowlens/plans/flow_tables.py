@@ -93,10 +93,10 @@ FROM flow_records GROUP BY 1
 
 def partitioned_flow_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned, de-duplicated flow table partitioned by UTC capture day,
-    replacing only the days written; returns rows and record range per written day."""
+    replacing only the days written (a large day is written by several tasks); returns rows and record range per written day."""
     df = clean_table(dedup.dedup_records(flows(spark, data_dir))).withColumn("day", utc_day("ts"))
     path = output_path(spark, output, "partitioned_flows")
-    write_parquet(df.repartition("day"), path, partition_by=["day"], dynamic=True)
+    write_parquet(df.hint("rebalance", "day"), path, partition_by=["day"], dynamic=True)
     written = df.select("day").distinct()
     stored = spark.read.parquet(path).join(written, "day", "left_semi")
     return stored.groupBy("day").agg(

@@ -18,7 +18,7 @@ def seal_flow_records(spark: SparkSession, data_dir: str, key: bytes, output: st
     """Seal each distinct flow record under ``key`` with a fresh 12-byte nonce and write
     the sealed records once (resealing would draw new nonces)."""
     envelope.validate_key(key)
-    records = dedup_records(flows(spark, data_dir))
+    records = dedup_records(flows(spark, data_dir).select(*(column for _, column in envelope.PAYLOAD_FIELDS)))
     sealed = envelope.seal_records(records, key)
     path = output_path(spark, output, "sealed_flows")
     sealed.write.mode("overwrite").parquet(path)
@@ -81,4 +81,4 @@ def stream_replay_filter(spark: SparkSession, folder: str, key: bytes, output: s
     kept = jobs.replay_filter(reader.parquet(folder), key)
     out = output_path(spark, output, "replay_filter-out")
     sinks.run_to_end(sinks.changelog(kept, out, checkpoint or f"{out}-checkpoint"))
-    return sinks.read_changelog(spark, out, ["nonce"]).select("arrival", "record_id")
+    return sinks.read_changelog(spark, out, ["nonce"], kept.schema).select("arrival", "record_id")

@@ -9,6 +9,7 @@ unparsable text into null rather than failing or silently turning the column to
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def read_flow_csv(spark: SparkSession, paths: str | Iterable[str], infer_schema: bool = False) -> DataFrame:
     """Read many headed CSV files as one table; values stay text unless ``infer_schema``.
 
+    Columns are matched by their header, whatever their order in a file; outer spaces of a
+    header do not count.  A column that a file lacks is null in its rows.
+
     Outer spaces of values are kept (labels such as ``' BENIGN'`` survive), and an empty
     field reads as null.
     """
@@ -31,7 +35,19 @@ def read_flow_csv(spark: SparkSession, paths: str | Iterable[str], infer_schema:
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    listed = spark.read.format("binaryFile").load(paths).select("path").orderBy("path").collect()
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for (file,) in listed:
+        layouts.setdefault(tuple(spark.read.option("header", True).csv(file).columns), []).append(file)
+    if len(layouts) < 2:
+        return reader.csv(paths)
+    names: dict[str, str] = {}
+    tables = []
+    for columns, files in layouts.items():
+        common = [names.setdefault(c.strip(), c) for c in columns]
+        tables.append(reader.csv(files).toDF(*common))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def write_flow_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None,

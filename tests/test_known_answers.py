@@ -54,27 +54,34 @@ def _edges(spark, pairs):
     return spark.createDataFrame([(str(a), str(b)) for a, b in pairs], "src string, dst string")
 
 
-def _star(spark):
-    pairs = [(f"a{i}", "victim") for i in range(11)]
-    for i in range(4):
-        pairs += [(f"u{i}", "victim"), ("victim", f"u{i}")]
-    return _edges(spark, pairs)
-
-
-def test_pagerank_star(spark):
-    ranks = {r.id: r.pagerank for r in graph.pagerank(_star(spark)).collect()}
-    assert ranks["victim"] == pytest.approx(10.286537, abs=1e-6)
-    assert all(ranks[f"u{i}"] == pytest.approx(1.015866, abs=1e-6) for i in range(4))
-    assert all(ranks[f"a{i}"] == pytest.approx(0.15, abs=1e-9) for i in range(11))
-    assert sum(ranks.values()) == pytest.approx(len(ranks))
-
-
-def test_pagerank_converged_star(spark):
-    ranks = {r.id: r.pagerank for r in graph.pagerank_converged(_star(spark)).collect()}
-    assert ranks["victim"] == pytest.approx(0.464527, abs=1e-4)
-    assert ranks["u0"] == pytest.approx(0.108087, abs=1e-4)
-    assert ranks["a0"] == pytest.approx(0.009375, abs=1e-4)
+def _plain_rank(pairs, rounds, converged=False):
+    """The rank recurrence over (source, target) pairs, written out for small graphs."""
+    hosts = sorted({h for pair in pairs for h in pair})
+    out = {h: sum(a == h for a, _ in pairs) for h in hosts}
+    n = len(hosts)
+    rank = {h: 1 / n if converged else 1.0 for h in hosts}
+    for _ in range(rounds):
+        idle = sum(r for h, r in rank.items() if not out[h]) / n if converged else 0.0
+        rank = {h: (0.15 / n if converged else 0.15)
+                + 0.85 * (idle + sum(rank[a] / out[a] for a, b in pairs if b == h)) for h in hosts}
+    total = sum(rank.values())
+    return {h: r if converged else r * n / total for h, r in rank.items()}
+
+
+WHEEL = [("hub", f"r{i}") for i in range(3)] + [(f"r{i}", f"r{(i + 1) % 3}") for i in range(3)] + [
+    ("r0", "hub"), ("r1", "sink"), ("in", "hub")]
+
+
+def test_pagerank_of_a_wheel(spark):
+    ranks = {r.id: r.pagerank for r in graph.pagerank(_edges(spark, WHEEL)).collect()}
+    assert ranks == pytest.approx(_plain_rank(WHEEL, 5))
+
+
+def test_pagerank_converged_of_a_wheel(spark):
+    ranks = {r.id: r.pagerank for r in graph.pagerank_converged(_edges(spark, WHEEL)).collect()}
+    assert ranks == pytest.approx(_plain_rank(WHEEL, 200, converged=True), abs=1e-4)
     assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-9)
+    assert graph.pagerank_converged(spark.createDataFrame([], "src string, dst string")).count() == 0
 
 
 def test_pagerank_parallel_edges_loops_sinks(spark):
@@ -102,25 +109,18 @@ def test_pagerank_without_broadcast_matches(spark):
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
 
 
-# A 7-class confusion matrix (rows actual, columns predicted) whose accuracy and weighted F1 are known.
-CONFUSION = [
-    [22580, 15, 8, 3, 0, 0, 0],
-    [12, 2298, 5, 2, 1, 0, 0],
-    [6, 3, 1581, 1, 0, 0, 0],
-    [4, 1, 2, 1271, 0, 0, 0],
-    [0, 2, 0, 0, 100, 0, 0],
-    [0, 0, 0, 0, 0, 79, 1],
-    [0, 0, 0, 0, 0, 1, 57],
-]
+# Rows are actual classes, columns predicted ones.
+CONFUSION = [[8, 1, 1], [3, 5, 0], [0, 1, 3]]
 
 
 def test_metrics_known_confusion(spark):
     cells = [(str(i), str(j), n) for i, row in enumerate(CONFUSION) for j, n in enumerate(row) if n]
     df = spark.createDataFrame(cells, "actual string, predicted string, flows long")
     row = metrics.summary_from_confusion(df).first()
-    assert row.scored == 28033
-    assert row.accuracy == pytest.approx(0.99760996, abs=1e-8)
-    assert row.weighted_f1 == pytest.approx(0.99761039, abs=1e-8)
+    assert row.scored == 22
+    assert row.accuracy == pytest.approx(16 / 22)
+    # F1 is 2 * hits / (actual + predicted): 16/21, 10/15 and 6/8, weighted by 10, 8 and 4 rows.
+    assert row.weighted_f1 == pytest.approx((10 * 16 / 21 + 8 * 10 / 15 + 4 * 6 / 8) / 22)
 
 
 def test_weighted_f1_equals_mllib(spark):
@@ -133,13 +133,12 @@ def test_weighted_f1_equals_mllib(spark):
 
 
 def test_fold_summary(spark):
-    scores = [0.9938, 0.9951, 0.9942, 0.9947, 0.9939]
-    df = spark.createDataFrame([("random_forest", s) for s in scores], "model string, weighted_f1 double")
+    df = spark.createDataFrame([("tree", s) for s in (0.9, 0.5, 0.7, 0.6, 0.8)], "model string, weighted_f1 double")
     row = metrics.fold_summary(df).first()
     assert row.folds == 5
-    assert row.mean_f1 == pytest.approx(0.99434, abs=1e-9)
-    assert row.std_f1 == pytest.approx(0.000492, abs=1e-6)
-    assert row.median_f1 == pytest.approx(0.9942) and row.q1_f1 == pytest.approx(0.9939)
+    assert row.mean_f1 == pytest.approx(0.7)
+    assert row.std_f1 == pytest.approx(0.02**0.5)
+    assert row.median_f1 == pytest.approx(0.7) and row.q1_f1 == pytest.approx(0.6)
 
 
 def test_label_index_and_scaling(spark):
