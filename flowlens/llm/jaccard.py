@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.common import materialize, start, table
 from flowlens.llm.components import connected_components
 from flowlens.llm.words import mix, shingle_sets, text_groups
+from flowlens.session import remove_own_folder
 
 REGION_ROWS = 2000
 SHARED_PIVOTS = 8
@@ -239,11 +240,12 @@ def _join_regions(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return links.union(_links(meet, words, percent))
 
 
-def _near_sets(measured: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a, b`` between sets that share a key and may be linked by their sketches."""
+def _near_sets(measured: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame, list[str]]:
+    """Edges ``a, b`` between sets that share a key and may be linked by their sketches, and the
+    folders that can go once the edges are used."""
     meet = keys.selectExpr("key", "node", "min(node) OVER (PARTITION BY key) AS low",
                            "max(node) OVER (PARTITION BY key) AS high").where("low <> high").distinct()
-    meet, _ = materialize(meet.selectExpr("key", "node", "low", "count(1) OVER (PARTITION BY key) AS members"),
+    meet, meet_folder = materialize(meet.selectExpr("key", "node", "low", "count(1) OVER (PARTITION BY key) AS members"),
                           "meetings")
     sets = measured.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
@@ -258,7 +260,7 @@ def _near_sets(measured: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     # Most groups are one family around their smallest set.
     pairs = meet.where("node <> low").select("node", "low").distinct().join(sets, "node")
     pairs = pairs.join(sets.toDF("low", "low_n", "low_sketch"), "low")
-    pairs, _ = materialize(pairs.mapInPandas(compare, "node long, low long, near boolean"), "pairs")
+    pairs, pairs_folder = materialize(pairs.mapInPandas(compare, "node long, low long, near boolean"), "pairs")
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["key"]):
@@ -270,7 +272,8 @@ def _near_sets(measured: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     mixed = meet.where("members > 2").join(pairs.where("NOT near"), ["node", "low"]).select("key").distinct()
     mixed = meet.join(mixed, "key").join(sets, "node").select("key", "node", "n", "sketch")
     mixed = mixed.repartition("key").sortWithinPartitions("key").mapInPandas(split, "a long, b long")
-    return pairs.where("near").selectExpr("node AS a", "low AS b").union(mixed)
+    edges = pairs.where("near").selectExpr("node AS a", "low AS b").union(mixed)
+    return edges, [meet_folder, pairs_folder]
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -310,7 +313,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         docs.mapInPandas(measure, "id long, n_shingles long, node long, sketch binary"), "sets"
     )
     keys = docs.where("id IS NOT NULL").select("text").mapInPandas(publish, "key long, node long")
-    region = connected_components(_near_sets(measured, keys, percent)).withColumnRenamed("component", "region")
+    near, used = _near_sets(measured, keys, percent)
+    region = connected_components(near).withColumnRenamed("component", "region")
+    for folder in used:
+        remove_own_folder(docs.sparkSession, folder)
 
     members = measured.where("id IS NOT NULL").groupBy("node").agg(F.min("id").alias("id")).join(region, "node")
     members = members.join(members.groupBy("region").agg(F.count(F.lit(1)).alias("members")), "region")
