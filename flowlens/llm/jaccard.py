@@ -6,8 +6,8 @@ nothing, so distances to far pivots are all 1 and tell nothing; pivots must come
 neighbourhood.  The join therefore has two steps.
 
 1. Regions.  Two linked sets differ in at most ``T`` shingles, ``T`` being known from their
-   sizes.  Shingle hashes are cut into more than ``T`` slices, so at least one slice is equal
-   in both, and sets meet where they have an equal slice.  Where they meet, pivots and counts
+   sizes.  Shingle hashes are cut into more than ``T`` slices, so at least some slices are equal
+   in both, and sets meet at the rarest of them.  Where they meet, pivots and counts
    of shingles in ``SKETCH`` coarse parts, which also differ by at most ``T`` in all, tell
    apart the sets that only share a passage.  What stays together is a region; no linked pair
    is ever split.
@@ -50,19 +50,21 @@ def size_classes(most: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(first[:-1]), 2 * last * (100 - percent) // (100 + percent)
 
 
-def slice_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The owner (its position) and the key of every slice by which linked sets can meet.
+def slice_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owner (its position) and the key of every slice by which linked sets can meet, and how
+    many of the owner's most frequent keys it can do without.
 
-    A slice with fewer than two shingles says little and is left out, unless so many of a
-    set's slices are such that they might be all it shares with a linked set."""
+    Of ``S`` slices, linked sets share at least ``S - T``.  If all sets leave out the first
+    ``S - T - 1`` of their slices in one common order, the last slice that two linked sets share
+    is still left in both.  Empty slices come first in that order, so most need no key."""
     first, differ = size_classes(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(first, sizes, side="right") - 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    owners, keys = [], []
+    owners, keys, spares = [], [], []
     for step in (0, 1):
         size_class = np.maximum(own, 0) + step
         reach = differ[size_class]
-        slices = reach + 3 + reach // 10
+        slices = reach + 4 + reach // 5
         used = reach[owner] > 0
         at, value = owner[used], values[used]
         if not len(at):
@@ -70,22 +72,20 @@ def slice_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
         part = ((value >> np.uint64(32)) * slices[at].astype(np.uint64)) >> np.uint64(32)
         begins = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (part[1:] != part[:-1])])
         content = np.add.reduceat(mix(value), begins)
-        n = np.diff(np.r_[begins, len(at)])
         at, part = at[begins], part[begins]
-        salt = size_class.astype(np.uint64) << np.uint64(32)
-        full = n > 1
-        light = slices - np.bincount(at[full], minlength=len(sizes))
-        short = (light >= slices - reach) & (reach > 0) & (sizes > 0)
-        keep = full | short[at]
-        owners.append(at[keep])
-        keys.append(mix(content[keep] + mix(salt[at[keep]] + part[keep])))
-        for i in np.flatnonzero(short):
-            empty = np.setdiff1d(np.arange(slices[i]), part[at == i]).astype(np.uint64)
+        salt = mix(size_class.astype(np.uint64) << np.uint64(32))
+        spare = slices - reach - 1 - (slices - np.bincount(at, minlength=len(sizes)))
+        owners.append(at)
+        keys.append(mix(content + mix(salt[at] + part)))
+        spares.append(np.maximum(spare, 0)[at])
+        for i in np.flatnonzero((spare < 0) & (reach > 0) & (sizes > 0)):
+            empty = np.setdiff1d(np.arange(slices[i]), part[at == i])[spare[i] :].astype(np.uint64)
             owners.append(np.full(len(empty), i))
             keys.append(mix(mix(salt[i] + empty)))
+            spares.append(np.zeros(len(empty), dtype=np.int64))
     if not owners:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    return np.concatenate(owners), np.concatenate(keys)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(spares)
 
 
 def pivot_components(component: np.ndarray, measure: Callable[[int], tuple[np.ndarray, np.ndarray]],
@@ -243,10 +243,15 @@ def _join_regions(rows: DataFrame, words: int, percent: int) -> DataFrame:
 def _near_sets(measured: DataFrame, keys: DataFrame, percent: int) -> tuple[DataFrame, list[str]]:
     """Edges ``a, b`` between sets that share a key and may be linked by their sketches, and the
     folders that can go once the edges are used."""
-    meet = keys.selectExpr("key", "node", "min(node) OVER (PARTITION BY key) AS low",
-                           "max(node) OVER (PARTITION BY key) AS high").where("low <> high").distinct()
-    meet, meet_folder = materialize(meet.selectExpr("key", "node", "low", "count(1) OVER (PARTITION BY key) AS members"),
-                          "meetings")
+    meet = keys.selectExpr("key", "node", "spare", "min(node) OVER (PARTITION BY key) AS low",
+                           "max(node) OVER (PARTITION BY key) AS high").where("low <> high")
+    meet = meet.select("key", "node", "spare").distinct().withColumn("members", F.expr("count(1) OVER (PARTITION BY key)"))
+    # Keys that many sets share mostly stem from common passages; every set leaves out its most frequent ones.
+    place = "row_number() OVER (PARTITION BY node, spare ORDER BY members DESC, key)"
+    meet = meet.withColumn("place", F.expr(place)).where("place > spare")
+    meet = meet.selectExpr("key", "node", "min(node) OVER (PARTITION BY key) AS low",
+                           "count(1) OVER (PARTITION BY key) AS members")
+    meet, meet_folder = materialize(meet.where("members > 1"), "meetings")
     sets = measured.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -306,13 +311,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 fresh[np.unique(node, return_index=True)[1]] = True
                 fresh &= ~np.isin(node, published)
                 published = np.concatenate([published, node[fresh]])
-                owner, key = slice_keys(values[np.repeat(fresh, sizes)], sizes[fresh], percent)
-                yield pd.DataFrame({"key": key.view(np.int64), "node": node[fresh][owner]})
+                owner, key, spare = slice_keys(values[np.repeat(fresh, sizes)], sizes[fresh], percent)
+                yield pd.DataFrame({"key": key.view(np.int64), "node": node[fresh][owner], "spare": spare})
 
     measured, _ = materialize(
         docs.mapInPandas(measure, "id long, n_shingles long, node long, sketch binary"), "sets"
     )
-    keys = docs.where("id IS NOT NULL").select("text").mapInPandas(publish, "key long, node long")
+    keys = docs.where("id IS NOT NULL").select("text").mapInPandas(publish, "key long, node long, spare int")
     near, used = _near_sets(measured, keys, percent)
     region = connected_components(near).withColumnRenamed("component", "region")
     for folder in used:
