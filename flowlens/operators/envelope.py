@@ -16,7 +16,7 @@ does not sort all its arrivals in one task (AQE splits the skewed join partition
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,14 +110,17 @@ def flag_replays(arrivals: DataFrame, order: str = "arrival", nonce: str = "nonc
 
 
 def layered_verdicts(arrivals: DataFrame, key: bytes, authenticate_first: bool = False,
-                     threshold: float = LONG_FLOW_DURATION) -> DataFrame:
+                     threshold: float = LONG_FLOW_DURATION,
+                     detector: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One verdict per arrival: 'replay', 'tampered', 'alert' or 'benign'.
 
     Default order: a nonce seen before (even on a record that failed) is a replay; else a
     failing tag is tampered; else the long-flow rule on the decrypted duration decides.
     With ``authenticate_first`` the tag is checked first, failing records never mark
     their nonce, and a verified record is a replay when an earlier verified record
-    carried its nonce.  Adds ``ok``, ``payload``, ``verdict`` and ``record_id`` (null
+    carried its nonce.  ``detector`` replaces the long-flow rule: it gets the rows with their
+    decrypted ``payload`` (null if the tag failed) and adds a boolean column ``alert``, for
+    example from a saved model.  Adds ``ok``, ``payload``, ``verdict`` and ``record_id`` (null
     unless verified)."""
     opened = open_records(arrivals, key)
     if authenticate_first:
@@ -126,9 +129,11 @@ def layered_verdicts(arrivals: DataFrame, key: bytes, authenticate_first: bool =
     else:
         flagged = flag_replays(opened)
         verdict = F.when(F.col("replay"), "replay").when(~F.col("ok"), "tampered")
-    duration = F.col("payload")["Flow Duration"]
-    verdict = verdict.when(duration > F.lit(threshold), "alert").otherwise("benign")
-    out = flagged.withColumn("verdict", verdict)
+    if detector is None:
+        flagged = flagged.withColumn("alert", F.col("payload")["Flow Duration"] > F.lit(threshold))
+    else:
+        flagged = detector(flagged)
+    out = flagged.withColumn("verdict", verdict.when(F.col("alert"), "alert").otherwise("benign")).drop("alert")
     if "record_id" in out.columns:
         out = out.drop("record_id")
     return out.withColumn("record_id", F.when(F.col("ok"), F.col("payload")["record_id"]))

@@ -27,27 +27,30 @@ def index_labels(train: DataFrame, label: str = "label", output: str = "label_in
 
 
 def feature_stages(features: Sequence[str] = FEATURES, center: bool = True,
-                   raw: str = "raw_features", out: str = "features") -> list:
+                   raw: str = "raw_features", out: str = "features", invalid: str = "keep") -> list:
     """Assembler and scaler: (x - mean) / sd when centred, x / sd otherwise; sd is the
-    sample standard deviation and a constant column scales to 0."""
-    # Inputs are cleaned before they reach a model, so the assembler passes rows through
-    # unchanged ("keep") and adds no row filter to the plan.
+    sample standard deviation and a constant column scales to 0.
+
+    ``invalid`` says what happens to rows with a null or NaN feature.  Cleaned inputs have
+    none, so the default "keep" adds no row filter to the plan; "skip" leaves such rows out
+    and "error" fails on them."""
     return [
-        VectorAssembler(inputCols=list(features), outputCol=raw, handleInvalid="keep"),
+        VectorAssembler(inputCols=list(features), outputCol=raw, handleInvalid=invalid),
         StandardScaler(inputCol=raw, outputCol=out, withMean=center, withStd=True),
     ]
 
 
-def fit_features(train: DataFrame, features: Sequence[str] = FEATURES, center: bool = True) -> PipelineModel:
+def fit_features(train: DataFrame, features: Sequence[str] = FEATURES, center: bool = True,
+                 invalid: str = "keep") -> PipelineModel:
     """Fit the assembler and scaler on training rows."""
-    return Pipeline(stages=feature_stages(features, center)).fit(train)
+    return Pipeline(stages=feature_stages(features, center, invalid=invalid)).fit(train)
 
 
 def feature_pipeline(df: DataFrame, features: Sequence[str] = FEATURES, center: bool = True,
-                     label: str = "label") -> tuple[StringIndexerModel, PipelineModel, DataFrame]:
+                     label: str = "label", invalid: str = "keep") -> tuple[StringIndexerModel, PipelineModel, DataFrame]:
     """Fit the label indexer, assembler and scaler on ``df`` and apply them (no classifier)."""
     indexer = index_labels(df, label)
-    stages = fit_features(df, features, center)
+    stages = fit_features(df, features, center, invalid)
     return indexer, stages, stages.transform(indexer.transform(df))
 
 

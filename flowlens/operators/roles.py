@@ -55,8 +55,8 @@ def role_graph(df: DataFrame, src: str = "source_ip", dst: str = "destination_ip
                label: str = LABEL, ts: str = "ts", key: str = "record_id",
                victim: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed host nodes ``(ip, type)`` and distinct relationships
-    ``(src, dst, label, port, color)``.  With ``victim`` that host is created first with
-    type 'Victim'."""
+    ``(src, dst, label, port, color)``.  With ``victim`` that host is in the graph, with
+    type 'Victim', even if it has no flows."""
     role, color = _role(label)
     flows = df.select(
         F.col(src).alias("src"), F.col(dst).alias("dst"), trimmed_label(label).alias("label"),
@@ -74,6 +74,7 @@ def role_graph(df: DataFrame, src: str = "source_ip", dst: str = "destination_ip
     )
     nodes = appearances.groupBy("ip").agg(F.min_by("type", "o").alias("type"))
     if victim is not None:
-        nodes = nodes.withColumn("type", F.when(F.col("ip") == F.lit(victim), F.lit("Victim")).otherwise(F.col("type")))
+        node = df.sparkSession.range(1).select(F.lit(victim).alias("ip"), F.lit("Victim").alias("type"))
+        nodes = nodes.filter(~F.col("ip").eqNullSafe(F.lit(victim))).union(node)
     rels = flows.select("src", "dst", "label", "port", "color").distinct()
     return nodes, rels

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,15 @@ def rule_slow_dos(df: DataFrame, duration: float = LONG_FLOW_DURATION, packets:
 
 
 def evasion_probe(df: DataFrame, factor: float = 9999 / 12000, label: str = LABEL,
-                  dur_col: str = "flow_duration", pkt_col: str = "total_fwd_packets") -> DataFrame:
-    """Per trimmed label: flows, slow-DoS alerts before and after scaling durations by
-    ``factor``, alerts that disappeared (evaded) and alerts that appeared."""
-    before = slow_dos_verdict(F.col(dur_col), F.col(pkt_col)) == "alert"
-    after = slow_dos_verdict(F.col(dur_col) * F.lit(factor), F.col(pkt_col)) == "alert"
+                  dur_col: str = "flow_duration", pkt_col: str = "total_fwd_packets",
+                  detector: Callable[[Column, Column], Column] = slow_dos_verdict) -> DataFrame:
+    """Per trimmed label: flows, alerts before and after scaling durations by ``factor``,
+    alerts that disappeared (evaded) and alerts that appeared.
+
+    ``detector`` gives the verdict, 'alert' or another, from duration and forward packets;
+    by default it is the slow-DoS rule."""
+    before = F.coalesce(detector(F.col(dur_col), F.col(pkt_col)) == "alert", F.lit(False))
+    after = F.coalesce(detector(F.col(dur_col) * F.lit(factor), F.col(pkt_col)) == "alert", F.lit(False))
     return df.groupBy(trimmed_label(label).alias("label")).agg(
         F.count(F.lit(1)).alias("flows"),
         F.count_if(before).alias("alerts_before"),
