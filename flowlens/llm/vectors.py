@@ -7,6 +7,9 @@ vectors also visit the buckets that their second-nearest axes give, one change a
 
 Buckets only have to show which vectors hang together: all links of a vector lie within its
 connected group, so every group is then compared in full and in double precision.
+
+A bucket or group of more than ``BLOCK_ROWS`` vectors is dealt over blocks, and every pair of its
+blocks is compared, so no pair of it is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.common import materialize, start, table
 from flowlens.llm.components import connected_components
-from flowlens.llm.jaccard import pivot_components, star_edges, whole_groups
+from flowlens.llm.jaccard import star_edges, whole_groups
 from flowlens.llm.words import mix
 
 TABLES = 6
@@ -73,6 +76,20 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def tie(unit: np.ndarray, rows: np.ndarray, columns: np.ndarray, limit: float) -> np.ndarray:
+    """Components of the vectors, tied where one of ``rows`` and one of ``columns`` have a cosine of
+    ``limit`` or more."""
+    component = np.arange(len(unit))
+    for k in range(0, len(rows), 256):
+        some = rows[k : k + 256]
+        near = unit[some] @ unit[columns].T >= limit
+        for i in np.flatnonzero((near & (component[columns] != component[some][:, None])).any(axis=1)):
+            merged = np.unique(component[np.r_[some[i], columns[near[i]]]])
+            if len(merged) > 1:
+                component[np.isin(component, merged)] = merged[0]
+    return component
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", least: float = 0.93) -> DataFrame:
     """Link vectors of the same label whose cosine is ``least`` or more.
@@ -105,21 +122,12 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 yield pd.DataFrame({"key": keys.ravel(), "node": np.repeat(part["node"].to_numpy(), keys.shape[1]),
                                     "coarse": [c for c in map(bytes, coarse.view(np.uint8)) for _ in keys[0]]})
 
-    turn = math.acos(least)
-
-    def tie(unit: np.ndarray, limit: float) -> np.ndarray:
-        def measure(pivot: int) -> tuple[np.ndarray, np.ndarray]:
-            cosine = unit @ unit[pivot]
-            return np.arccos(np.clip(cosine, -1, 1)), cosine >= limit
-
-        return pivot_components(np.arange(len(unit)), measure, np.full(len(unit), math.acos(limit) + 1e-6))
-
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        limit = math.cos(turn + 0.03)  # room for the rounding of coarse vectors
-        for frame in whole_groups(frames, ["key", "block"]):
+        limit = math.cos(math.acos(least) + 0.03)  # room for the rounding of coarse vectors
+        for frame in whole_groups(frames, ["key", "low", "high"]):
             for _, part in frame.groupby(frame["coarse"].str.len(), sort=False):
-                key, block, node = (part[c].to_numpy() for c in ("key", "block", "node"))
-                begins = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
+                key, low, high, own, node = (part[c].to_numpy() for c in ("key", "low", "high", "own", "node"))
+                begins = np.flatnonzero(np.r_[True, (np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)])
                 n = np.diff(np.r_[begins, len(key)])
                 unit = unit_rows([np.frombuffer(c, dtype=np.int8) for c in part["coarse"]])
                 left = begins[n == 2]
@@ -127,13 +135,18 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 yield pd.DataFrame({"a": node[left], "b": node[left + 1]})
                 for begin, size in zip(begins[n > 2], n[n > 2], strict=True):
                     group = slice(begin, begin + size)
-                    yield star_edges(node[group], tie(unit[group], limit))
+                    sides = (np.flatnonzero(own[group] == side[begin]) for side in (low, high))
+                    yield star_edges(node[group], tie(unit[group], *sides, limit))
 
     keyed = distinct.mapInPandas(publish, "key long, node long, coarse binary")
     crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_ROWS)
-    keyed = keyed.join(crowded, "key", "left").withColumn(
-        "block", F.expr(f"pmod(xxhash64(node, key), cast(ceil(coalesce(n, 1) / {BLOCK_ROWS}) AS int))"))
-    keyed = keyed.drop("n").repartition("key", "block").sortWithinPartitions("key", "block")
+    keyed = keyed.join(crowded, "key", "left")
+    keyed = keyed.withColumn("blocks", F.expr(f"cast(ceil(coalesce(n, 1) / {BLOCK_ROWS}) AS int)"))
+    keyed = keyed.withColumn("own", F.expr("cast(pmod(xxhash64(node, key), blocks) AS int)"))
+    keyed = keyed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    keyed = keyed.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "node", "coarse")
+    keyed = keyed.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     group = connected_components(keyed.mapInPandas(meet, "a long, b long")).withColumnRenamed("component", "group")
 
     members = distinct.join(group, "node")
@@ -155,7 +168,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 copies = cell["copies"].to_numpy()[columns]
                 links = [(unit[rows[k : k + 256]] @ unit[columns].T >= least) @ copies for k in range(0, len(rows), 256)]
                 yield pd.DataFrame({"a": node[rows], "b": node[rows], "links": np.concatenate(links)})
-                yield star_edges(node, tie(unit, least)).assign(links=0)
+                yield star_edges(node, tie(unit, rows, columns, least)).assign(links=0)
 
     members = members.repartition("group", "counts", "counted").sortWithinPartitions("group", "counts", "counted")
     compared, _ = materialize(members.mapInPandas(compare, "a long, b long, links long"), "links")

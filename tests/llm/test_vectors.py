@@ -46,6 +46,20 @@ def test_vector_links_match_brute_force(spark, monkeypatch, block):
         i: (len(near) - 1, reach[i], reach[i] == i) for i, near in links.items()}
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    """Vectors with a common direction fill few buckets, each far larger than a block."""
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 20)
+    draw = np.random.default_rng(5)
+    first = 1.5 * draw.normal(size=16) + draw.normal(size=(300, 16))
+    apart = 0.3 * np.linalg.norm(first, axis=1, keepdims=True) * vectors.unit_rows(draw.normal(size=(300, 16)))
+    x = np.concatenate([first, first + apart]).astype(np.float32)
+    unit = vectors.unit_rows(x)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0, 0, "x") for i, v in enumerate(x)], SCHEMA)
+    found = {r.vec_id: r.n_links for r in vectors.similar_vectors(table).collect()}
+    assert found == dict(enumerate(links.tolist()))
+
+
 @pytest.mark.parametrize("block", [20_000, 17])
 def test_search_is_exact(spark, monkeypatch, block):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", block)
