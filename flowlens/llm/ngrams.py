@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.common import fold_of, materialize, start, table
 from flowlens.llm.words import text_groups, word_hashes
-from flowlens.session import local_path, scratch_path
+from flowlens.session import local_path, remove_own_folder, scratch_path
 
 FILE_ROWS = 4_000_000
 DISCOUNT = 0.75
@@ -232,9 +232,8 @@ def _write_level(counts: DataFrame, entries: int, model: NgramModel, folder: str
 def train_ngrams(docs: DataFrame, order: int = 3, text_col: str = "text") -> NgramModel:
     """Count all texts and build the trie.
 
-    Level 1 has every word and the end of a text.  Longer n-grams are kept from two
-    occurrences on; an n-gram can only be that common if its context is, so each level counts
-    only what continues the level before.  A null text counts as an empty one."""
+    Level 1 has every word and the end of a text, and each further level every n-gram of the
+    texts, also those that occur once.  A null text counts as an empty one."""
     spark = docs.sparkSession
     start(spark)
     folder = scratch_path(spark, "ngrams")
@@ -254,12 +253,13 @@ def train_ngrams(docs: DataFrame, order: int = 3, text_col: str = "text") -> Ngr
 
         counts = texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         seen = [F.count(F.lit(1)).alias("entries"), F.sum("n").alias("tokens")]
-        counts, _, seen = materialize(counts if n == 1 else counts.where("n > 1"), "counts", observe=seen)
+        counts, used, seen = materialize(counts, "counts", observe=seen)
         if not seen["entries"]:
             break
         if n == 1:
             model = NgramModel([], seen["tokens"], seen["entries"])
         level = _write_level(counts, seen["entries"], model, folder)
+        remove_own_folder(spark, used)
         model = NgramModel([*model.levels, level], model.tokens, model.words)
     return model
 

@@ -170,6 +170,19 @@ def test_language_model_probabilities(spark):
     assert len(ends) == len(known) and np.isfinite(scores).all() and (scores < 0).all()
 
 
+def test_language_model_keeps_sequences_seen_once(spark):
+    texts = ["a b c", "a c b", "b a c", "c b a"]
+    model = ngrams.train_ngrams(docs_of(spark, texts))
+    found = Counter()
+    for text in texts:
+        words = [*text.split(), None]
+        found.update({tuple(words[i : i + n]): 1 for n in (2, 3) for i in range(len(words) - n + 1)})
+    sizes = [int(level.files["size"].sum()) for level in model.levels]
+    assert sizes == [4, *(sum(len(key) == n for key in found) for n in (2, 3))]
+    seen, unseen = model.score(["a b c", "a b b"])["score"]
+    assert seen > unseen + 0.5
+
+
 def test_sorted_keys_find_what_was_stored(tmp_path):
     draw = np.random.default_rng(9)
     keys = np.unique(np.r_[draw.integers(0, 2**62, 5000), draw.integers(0, 9000, 5000)]).astype(np.uint64)
