@@ -26,10 +26,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the smallest
-    id.  Documents without an id all stay."""
-    groups = jaccard_components(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    id.  Different texts under one id are compared like any others, so both stay unless they are
+    near duplicates; of equal rows one stays.  Documents without an id all stay."""
+    rows = docs.where("doc_id IS NOT NULL").withColumn("_row", F.xxhash64(*docs.columns))
+    groups = jaccard_components(rows, id_col="_row", words=5, percent=80).select("_row", "component_id")
+    groups = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+    first = groups.agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = rows.join(first, "_row", "left_semi").dropDuplicates(["_row"])
     return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import chat, jaccard, language, mixing, ngrams, personal, pieces, quality
 
 DOCS = "doc_id long, text string, source string, component long, n_shingles string"
@@ -66,6 +67,14 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, region_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, 4, 85)
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (2, b), (2, c), (2, c), (3, f"{c} more"), (4, a), (4, None), (None, a), (None, a)]
+    docs = spark.createDataFrame([(i, t, "s", 1, "x") for i, t in rows], DOCS)
+    found = Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())
+    assert found == Counter([(1, a), (2, b), (2, c), (4, None), (None, a), (None, a)])
+
+
 def test_mix_reaches_targets(spark):
     texts = [*ODD, *family_texts(3, 60, 3)]
     docs = docs_of(spark, texts)
