@@ -4,13 +4,16 @@ Each document draws an exponential key and divides it by its quality weight; tak
 documents in key order up to a budget is a weighted sample (Efraimidis and Spirakis).  A source whose
 target exceeds its size is taken whole as often as it fits, and only the rest is sampled.
 
-Running sums follow the keys through ``PARTS`` ranges of the key: totals of the ranges are summed
-first, so a source that holds most of the corpus is still sorted by many tasks.  Everything
+Running sums follow the keys through ranges that each hold about one in ``PARTS`` of a source's
+documents at most: totals of the ranges are summed first, so a source that holds most of the
+corpus is still sorted by many tasks.  Everything
 is a DataFrame expression; no row passes through Python.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,14 @@ def clean_share(text: Column) -> Column:
     return F.greatest(F.lit(0.1), F.coalesce(1 - F.try_divide(other, F.length(text)), F.lit(0.1)))
 
 
+def key_range(key: Column) -> Column:
+    """The number of a key's range, rising with the key.
+
+    The logarithm of an exponential draw has a density of 1 / e at most, whatever weight it is
+    divided by, so ranges of e / ``PARTS`` of the logarithm stay small for any mix of weights."""
+    return F.floor(F.log(key) * (PARTS / math.e)).cast(T.IntegerType())
+
+
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """Each source's ``target`` (``source, source_size``; one row per source).
 
@@ -72,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         word_count(text).alias("size"), (-F.log(draw) / clean_share(text)).alias("key"),
-    ).withColumn("part", F.floor((1 - F.exp(-F.col("key"))) * PARTS).cast(T.IntegerType()))
+    ).withColumn("part", key_range(F.col("key")))
     sized, _ = materialize(sized, "sizes")
 
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))

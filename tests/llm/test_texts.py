@@ -90,6 +90,15 @@ def test_mix_reaches_targets(spark):
         assert all(r.taken == r.copies * r.size and r.copies <= 2 for r in own)
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.5, 1.0])
+def test_key_ranges_stay_small_at_any_weight(spark, weight):
+    keys = spark.range(40_000).select((-F.log((F.col("id") + 0.5) / 40_000) / weight).alias("key"))
+    ranges = keys.groupBy(mixing.key_range(F.col("key")).alias("part")).agg(
+        F.count("key").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("part").collect()
+    assert max(r.n for r in ranges) <= 40_000 / mixing.PARTS + 1
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:], strict=False))
+
+
 def test_full_sources_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 900), (None, 1000)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, [5.0, 2.0, 1.0], 1.5, 2.0).collect()}
