@@ -56,6 +56,14 @@ def text_groups(texts: Sequence[str | None], most_chars: int = 500_000) -> Itera
         yield start, len(texts)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each of the given stretches of bytes."""
+    powers, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_byte_value[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of the texts in order, and how many words each text has.
 
@@ -65,10 +73,7 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside = _in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[0::2], edges[1::2]
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_value[data] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = hash_spans(data, starts, ends)
     limits = np.cumsum([len(e) + 1 for e in encoded])
     return hashes, np.diff(np.searchsorted(starts, limits), prepend=0)
 
