@@ -6,57 +6,33 @@ last word.  Following the coding of Elias and Fano, the high bits of a sorted li
 rising pointers and only the low bits are stored for each entry.  A look-up goes from a
 context to its range and searches the successor there.
 
-Levels are counted, sorted and written by Spark tasks, in files of at most ``FILE_ROWS`` entries
-under the shared checkpoint folder; workers open them without reading them whole.
+Each task counts its texts and deals the counts by ranges of contexts; the task that gets a range
+adds them up, sorts them and writes them as a file of the level under the shared checkpoint folder.
+Workers open these files without reading them whole.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import fold_of, materialize, start, table
+from flowlens.llm.arrays import open_array, save_array
+from flowlens.llm.common import fold_of, start, table
 from flowlens.llm.words import text_groups, word_hashes
-from flowlens.session import local_path, remove_own_folder, scratch_path
+from flowlens.session import scratch_path
 
-FILE_ROWS = 4_000_000
+FILE_ROWS = 2_000_000  # counted tokens for each file of a level
+HELD_ROWS = 3_000_000  # counts that a task holds before it deals them
 DISCOUNT = 0.75
 LOG_STEPS = 4096  # quantised probabilities: steps of one 4096th in the decimal logarithm
 END = np.uint64(0x5BD1E995_00000001)
 
 
-def _save(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array to the shared folder; a repeated task replaces the file as a whole."""
-    store, path = fs.FileSystem.from_uri(os.path.abspath(local_path(folder)) if "://" not in folder else folder)
-    store.create_dir(path)
-    part = f"{path}/{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(part) as out:
-        np.lib.format.write_array(out, np.ascontiguousarray(values), allow_pickle=False)
-    store.move(part, f"{path}/{name}.npy")
-
-
-def _open(folder: str, name: str) -> np.ndarray:
-    """Map an array of the shared folder into memory, by way of a local copy if it is remote."""
-    store, path = fs.FileSystem.from_uri(os.path.abspath(local_path(folder)) if "://" not in folder else folder)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
-    with tempfile.NamedTemporaryFile() as copy:  # the mapping outlives the file's name
-        with store.open_input_stream(f"{path}/{name}.npy") as source:
-            while block := source.read(1 << 24):
-                copy.write(block)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")
-
-
 def encode_sorted(keys: np.ndarray) -> dict[str, np.ndarray]:
     """Pointers and low bits of rising whole numbers, about eight entries for each pointer."""
     span = int(keys[-1] - keys[0]) + 1
@@ -75,8 +51,8 @@ class SortedKeys:
     """Look-ups in an encoded list."""
 
     def __init__(self, folder: str, name: str):
-        self.low, self.pointers = _open(folder, f"{name}-low"), _open(folder, f"{name}-pointers")
-        first, shift, n = _open(folder, f"{name}-head").tolist()
+        self.low, self.pointers = open_array(folder, f"{name}-low"), open_array(folder, f"{name}-pointers")
+        first, shift, n = open_array(folder, f"{name}-head").tolist()
         self.first, self.shift, self.n = np.uint64(first), np.uint64(shift), int(n)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -115,7 +91,7 @@ class Level:
     def _part(self, number: int, what: str):
         if (number, what) not in self.opened:
             name = f"{self.files['name'][number]}-{what}"
-            self.opened[number, what] = SortedKeys(self.folder, name) if what == "keys" else _open(self.folder, name)
+            self.opened[number, what] = SortedKeys(self.folder, name) if what == "keys" else open_array(self.folder, name)
         return self.opened[number, what]
 
     def _dealt(self, values: np.ndarray, firsts: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -198,19 +174,61 @@ class NgramModel:
                              "base_score": base, "score": np.add.reduceat(np.log10(chance), begins)})
 
 
-def _write_level(counts: DataFrame, entries: int, model: NgramModel, folder: str) -> Level:
-    """Write sorted ``key, n`` rows as the next level of the trie."""
+def add_counts(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and the sum of each one's counts."""
+    key, n = np.concatenate(keys), np.concatenate(times)
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[order]
+    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, dtype=np.int64)
+    return key[begins], np.add.reduceat(n, begins) if len(key) else n
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers by byte: all lowest bytes first, so that empty high bytes compress to nothing."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _add_level(texts: DataFrame, model: NgramModel, span: int, last: bool, folder: str) -> pd.DataFrame:
+    """Count and write the next level of the trie; a file holds ``span`` contexts, or ``span`` keys of
+    the first level."""
     number, words = len(model.levels) + 1, max(model.words, 1)
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        keys, n = (np.concatenate([p[c].to_numpy() for p in parts]) for c in ("key", "n"))
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def dealt() -> Iterator[pd.DataFrame]:
+            key, n = add_counts(keys, times)
+            file = key // words // span
+            begins = np.flatnonzero(np.r_[True, file[1:] != file[:-1]]) if len(key) else []
+            for low, high in zip(begins, [*begins[1:], len(key)], strict=True):
+                yield pd.DataFrame({"file": file[low : low + 1], "n": [pack_numbers(n[low:high])],
+                                    "keys": [pack_numbers(np.diff(key[low:high], prepend=0))]})
+
+        keys, times = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for frame in frames:
+            for low, high in text_groups(rows := frame["text"].tolist(), 2_000_000):
+                if number == 1:
+                    hashes, counts = word_hashes(rows[low:high])
+                    found = (np.r_[hashes, np.full(len(counts), END)] >> np.uint64(1)).astype(np.int64)
+                else:
+                    found = model.walk(rows[low:high], number)[2][-1][2]
+                key, n = np.unique(found[found >= 0], return_counts=True)
+                keys.append(key)
+                times.append(n)
+            if sum(map(len, keys)) > HELD_ROWS:
+                yield from dealt()
+                keys, times = keys[:1], times[:1]
+        yield from dealt()
+
+    def write(frame: pd.DataFrame) -> pd.DataFrame:
+        keys, n = add_counts([np.cumsum(unpack_numbers(k)) for k in frame["keys"]], list(map(unpack_numbers, frame["n"])))
         name = f"level{number}-{keys[0]}"
         for what, values in encode_sorted(keys.astype(np.uint64)).items():
-            _save(folder, f"{name}-keys-{what}", values)
-        _save(folder, f"{name}-counts", n.astype(np.uint32 if n.max() < 2**32 else np.uint64))
+            save_array(folder, f"{name}-keys-{what}", values)
+        if number == 1 or not last:
+            save_array(folder, f"{name}-counts", n.astype(np.uint32 if n.max() < 2**32 else np.uint64))
         context = keys // words
         if number > 1:
             begins = np.flatnonzero(np.r_[True, context[1:] != context[:-1]])
@@ -218,48 +236,38 @@ def _write_level(counts: DataFrame, entries: int, model: NgramModel, folder: str
             share = (n - DISCOUNT) / np.repeat(total, np.diff(np.r_[begins, len(keys)]))
             left = np.ones(int(context[-1] - context[0]) + 1)
             left[context[begins] - context[0]] = 1 - np.add.reduceat(share, begins)
-            _save(folder, f"{name}-chances", _quantise(share))
-            _save(folder, f"{name}-left", _quantise(left))
-        yield pd.DataFrame({"name": [name], "key": keys[:1], "context": context[:1], "size": [len(keys)]})
+            save_array(folder, f"{name}-chances", _quantise(share))
+            save_array(folder, f"{name}-left", _quantise(left))
+        return pd.DataFrame({"name": [name], "key": keys[:1], "context": context[:1], "size": [len(keys)], "tokens": [n.sum()]})
 
-    dealt = counts.withColumn("context", F.expr(f"key div {words if number > 1 else 1}"))
-    dealt = dealt.repartitionByRange(max(1, -(-entries // FILE_ROWS)), "context").sortWithinPartitions("key")
-    files = dealt.select("key", "n").mapInPandas(write, "name string, key long, context long, size long").toPandas()
-    files = files.sort_values("key", ignore_index=True)
-    return Level(folder, files.assign(begin=files["size"].cumsum() - files["size"]))
+    counts = texts.mapInPandas(count, "file long, n binary, keys binary")
+    files = counts.groupBy("file").applyInPandas(write, "name string, key long, context long, size long, tokens long")
+    return files.toPandas().sort_values("key", ignore_index=True)
 
 
 def train_ngrams(docs: DataFrame, order: int = 3, text_col: str = "text") -> NgramModel:
     """Count all texts and build the trie.
 
     Level 1 has every word and the end of a text, and each further level every n-gram of the
-    texts, also those that occur once.  A null text counts as an empty one."""
+    texts, also those that occur once.  A null text counts as an empty one, and repeated rows count
+    again."""
     spark = docs.sparkSession
     start(spark)
     folder = scratch_path(spark, "ngrams")
     texts = docs.select(F.col(text_col).alias("text"))
     model = NgramModel([], 0, 0)
+    files = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (8 * FILE_ROWS)
+    span = min(2**63 - 1, 2**63 // files + 1)
     for n in range(1, order + 1):
-        def count(frames: Iterator[pd.DataFrame], n: int = n, model: NgramModel = model) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for low, high in text_groups(rows := frame["text"].tolist(), 4_000_000):
-                    if n == 1:
-                        hashes, counts = word_hashes(rows[low:high])
-                        keys = (np.r_[hashes, np.full(len(counts), END)] >> np.uint64(1)).astype(np.int64)
-                    else:
-                        keys = model.walk(rows[low:high], n)[2][-1][2]
-                    key, times = np.unique(keys[keys >= 0], return_counts=True)
-                    yield pd.DataFrame({"key": key, "n": times})
-
-        counts = texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        seen = [F.count(F.lit(1)).alias("entries"), F.sum("n").alias("tokens")]
-        counts, used, seen = materialize(counts, "counts", observe=seen)
-        if not seen["entries"]:
+        level = _add_level(texts, model, span, n == order, folder)
+        if not len(level):
             break
+        entries = int(level["size"].sum())
         if n == 1:
-            model = NgramModel([], seen["tokens"], seen["entries"])
-        level = _write_level(counts, seen["entries"], model, folder)
-        remove_own_folder(spark, used)
+            model = NgramModel([], int(level["tokens"].sum()), entries)
+        files = 1 + model.tokens // FILE_ROWS
+        span = -(-entries // files)
+        level = Level(folder, level.drop(columns="tokens").assign(begin=level["size"].cumsum() - level["size"]))
         model = NgramModel([*model.levels, level], model.tokens, model.words)
     return model
 
@@ -268,7 +276,8 @@ def score_texts(docs: DataFrame, model: NgramModel, text_col: str = "text") -> D
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to each row.
 
     Tokens are the words of the whole text and its end; both scores are log10 probabilities,
-    the first by single tokens, the second by the model.  A null text counts as empty."""
+    the first by single tokens, the second by the model.  A null text counts as empty.  Columns of these
+    names are replaced; all others and repeated rows stay."""
     start(docs.sparkSession)
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
