@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and a conditional random field for other spellings.
 
 Patterns find e-mail addresses, IP addresses, payment cards and international phone numbers
-that can be checked.  A linear-chain conditional random field then reads what is left: runs of words that hold a digit or an
-``@``, each described by its shape.  It is trained from a small table of labelled phrases and
-adds, for example, phone numbers without a country code.
+that can be checked.  A linear-chain conditional random field then reads what is left: runs of
+words that hold a digit or an ``@``, each described by its shape.  It is trained from a small table
+of labelled phrases and adds, for example, phone numbers without a country code.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,11 +58,11 @@ def labelled_phrases(copies: int = 5, seed: int = 3) -> list[tuple[list[str], li
 TAGS = ["", *(f"{place}-{kind}" for kind in KINDS for place in "BI")]
 
 
-@cache
+@lru_cache(maxsize=100_000)
 def shape(word: str) -> tuple[str, ...]:
     """Features of a word: its outline, and which characters it holds."""
     core = word.strip(",.;:!?\"'*%$#&|")
-    outline = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 12)}>", re.sub(r"[^\W\d_]+", "a", core[:80]))
+    outline = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 12)}>", re.sub(r"[^\W\d_]+", "a", core))
     digits = min(sum(c.isdigit() for c in core), 20)
     return (f"outline {outline}", f"digits {digits}", *(f"has {c}" for c in "@.-():/+" if c in core), "any")
 
@@ -154,7 +154,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             done = host.end()
         mark = max(at + 1, done)
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) < 4 and int(part) <= 255 for part in parts):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -209,7 +210,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
 
     A span has ``start`` and ``end`` in code points (the end is exclusive), ``kind`` as a
     position in ``KINDS``, and whether a pattern found it.  ``phrases`` replaces the training
-    table.  A null or empty text has an empty list; all other columns stay."""
+    table.  A null or empty text has an empty list.  A column named ``spans_col`` is replaced; all other
+columns and repeated rows stay."""
     start(docs.sparkSession)
     model = ChainModel(phrases or labelled_phrases())
 
