@@ -11,8 +11,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from flowlens.llm.common import fold_of, materialize, start, table
+from flowlens.session import remove_own_folder
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
@@ -25,35 +27,42 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+def has_letter(words: list[str]) -> bool:
+    """Whether any character of the words is a letter; number signs such as a half are none."""
+    return any(any(map(str.isalpha, word)) for word in words)
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and of n-grams, one value for each language."""
+    """Log frequencies of words and of n-grams: the row of each in a table with a column for each language."""
 
     languages: list[str]
-    words: dict[str, list[float]]
-    grams: dict[str, list[float]]
+    words: dict[str, int]
+    word_table: np.ndarray
+    grams: dict[str, int]
+    gram_table: np.ndarray
     seen: dict[str, int] = field(default_factory=dict)
     rows: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"seen": {}, "rows": None}
 
-    def word_scores(self, word: str) -> list[float]:
+    def word_scores(self, word: str) -> np.ndarray:
         """The word's own log frequencies, or else those of its longest known n-grams."""
         if word in self.words:
-            return self.words[word]
+            return self.word_table[self.words[word]]
         for n in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in grams(word, n) if g in self.grams]
             if known:
-                return [sum(column) / len(known) for column in zip(*known, strict=True)]
-        return [0.0] * len(self.languages)
+                return self.gram_table[known].mean(axis=0)
+        return np.zeros(len(self.languages))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability."""
         names, chances = [], []
         for text in texts:
             words = LETTERS.findall((text or "").lower())
-            if not words or not self.languages:
+            if not self.languages or not has_letter(words):
                 names.append("und")
                 chances.append(0.0)
                 continue
@@ -72,29 +81,28 @@ class LanguageModel:
         return names, chances
 
 
-def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> dict[str, list[float]]:
-    """``{key: log frequency in each language}`` with half a count for unseen ones."""
-    if not len(counts):
-        return {}
-    grid = counts.pivot_table(index=key, columns="lang", values="n", aggfunc="sum", fill_value=0)
-    grid = grid.reindex(columns=languages, fill_value=0).sort_index()
-    value = np.log((grid.to_numpy(dtype=float) + 0.5) / (grid.to_numpy().sum(axis=0) + 0.5 * len(grid)))
-    return dict(zip(grid.index, value.tolist(), strict=True))
+def _log_frequencies(counts: pd.DataFrame, languages: list[str], key: str) -> tuple[dict[str, int], np.ndarray]:
+    """The row of each key, and log frequencies in each language with half a count for unseen keys."""
+    names, row = np.unique(counts[key].to_numpy(dtype=object), return_inverse=True)
+    grid = np.full((len(names), len(languages)), 0.5)
+    np.add.at(grid, (row, np.searchsorted(languages, counts["lang"].to_numpy(dtype=object))), counts["n"].to_numpy())
+    return {name: i for i, name in enumerate(names)}, np.log(grid / np.maximum(grid.sum(axis=0), 1)).astype(np.float32)
 
 
 def train_language(docs: DataFrame, learn: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   lang_col: str = "lang", most: int = 5_000, entries: int = 100_000) -> LanguageModel:
-    """Learn from at most ``most`` documents with a language, drawn by a hash of their ids.
+                   lang_col: str = "lang", most: int = 1_000) -> LanguageModel:
+    """Learn from at most ``most`` documents of each language, drawn by a hash of their ids.
 
-    Words are counted by Spark and the ``entries`` commonest kept; their n-grams stand for
-    the words that were not seen.
-    ``learn`` may restrict the documents."""
+    Spark counts all their words and the n-grams of these, which stand for words that were not seen.
+    ``learn`` may restrict the documents.  Documents without id, text or language are not drawn, and
+    repeated rows of a drawn id all count."""
     spark = docs.sparkSession
     start(spark)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     known = known.where(learn) if learn is not None else known
-    ids = known.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(most)
     known = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    place = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    ids = known.select("id", "lang").distinct().withColumn("place", place).where(F.col("place") <= most).drop("place")
 
     def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -113,23 +121,23 @@ def train_language(docs: DataFrame, learn: Column | None = None, id_col: str = "
                         counts[lang, gram] += n
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["lang", "gram", "n"])
 
-    known = known.join(F.broadcast(ids), "id").select("lang", "text")
+    known = known.join(ids, ["id", "lang"]).select("lang", "text")
     words = known.mapInPandas(count_words, "lang string, word string, n long")
-    words, _ = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    common = words.orderBy(F.desc("n"), "lang", "word").limit(entries)
-    counted = common.repartition(8, "word").mapInPandas(count_grams, "lang string, gram string, n long")
-    counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    languages = sorted(r[0] for r in words.select("lang").distinct().collect())
-    most_common = [common.toPandas(), counted.orderBy(F.desc("n"), "lang", "gram").limit(entries).toPandas()]
-    return LanguageModel(languages, _log_frequencies(most_common[0], languages, "word"),
-                         _log_frequencies(most_common[1], languages, "gram"))
+    words, path = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    counted = words.repartition(8, "word").mapInPandas(count_grams, "lang string, gram string, n long")
+    counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    words = words.toPandas()  # of at most ``most`` documents for each language
+    remove_own_folder(spark, path)
+    languages = sorted(set(words["lang"]))
+    return LanguageModel(languages, *_log_frequencies(words, languages, "word"), *_log_frequencies(counted, languages, "gram"))
 
 
 def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its probability ``lang_score``.
 
     Whole texts are read.  A text that is null or has no letter is ``und`` with score 0, as is
-    every text if nothing was learnt.  Ties go to the first language by name."""
+    every text if nothing was learnt.  Ties go to the first language by name.  Columns of the added
+    names are replaced; all others and repeated rows stay."""
     start(docs.sparkSession)
 
     @F.pandas_udf("lang string, score double")
