@@ -27,7 +27,7 @@ from flowlens.llm.words import hash_spans, mix, text_groups
 from flowlens.session import remove_own_folder
 
 LONGEST = 4
-HELD = 1_000_000  # phrases that a task counts before it hands on its stripes
+HELD = 200_000  # phrases that a task counts before it hands on its stripes
 SLOTS = 1024  # parts of the stripe of all words
 
 _breaks = np.zeros(256, dtype=bool)
@@ -85,7 +85,7 @@ class Words:
 def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[Words]:
     for frame in frames:
         texts, langs = frame["text"].tolist(), frame["lang"].tolist()
-        for low, high in text_groups(texts, 4_000_000):
+        for low, high in text_groups(texts, 1_500_000):
             yield Words(texts[low:high], langs[low:high])
 
 
@@ -137,7 +137,7 @@ def count_phrases(docs: DataFrame, least: int = 30, text_col: str = "text", lang
         phrases: dict[int, tuple[str, str, str]] = {}
         for frame in frames:
             texts, langs = frame["text"].tolist(), frame["lang"].tolist()
-            for low, high in text_groups(texts, 4_000_000):
+            for low, high in text_groups(texts, 1_500_000):
                 words, own = Words(texts[low:high], langs[low:high]), langs[low:high]
                 for text, n in zip(*np.unique(words.text, return_counts=True), strict=True):
                     key = -1 - zlib.crc32(own[text].encode())
