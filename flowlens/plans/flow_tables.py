@@ -12,10 +12,11 @@ from flowlens.functions.draws import draw_sql, salt
 from flowlens.functions.timeutil import utc_day
 from flowlens.operators import dedup, rules, sampling
 from flowlens.operators.cleaning import clean_flows, normalize_headers
-from flowlens.plans.common import Report, flows, output_path, report_to_log, start
+from flowlens.plans.common import Report, flows, output_path, report_to_log, show_text, start
 from flowlens.schema import FEATURES, FLOW_COLUMNS
 from flowlens.sources.csv_io import read_flow_csv
 from flowlens.sources.sinks import write_parquet
+from flowlens.sources.versions import load_delivery
 
 IDENTITY_TYPES = {"record_id": "bigint", "source_port": "int", "ts": "timestamp"}
 CLEAN_COLUMNS = ("record_id", "flow_id", "source_ip", "source_port", "destination_ip", "ts", "capture_file", "label")
@@ -212,3 +213,15 @@ def role_endpoints(spark: SparkSession, data_dir: str, victim: str = "192.168.10
 
     out = assign_role_endpoints(flows(spark, data_dir).select("record_id", "label"), victim, seed)
     return out.select("record_id", "src", "dst", "role", "color")
+
+
+def refresh_flow_table(delivered: DataFrame, table: str, delivery: str, report: Report = report_to_log) -> bool:
+    """Load a delivery of capture files into the cleaned flow table in the folder ``table``.
+
+    Each file replaces the rows that the table held for it, and other files stay.  Rows sent twice in a
+    file load once.  Reports the rows added and replaced for each file; a delivery that was loaded before
+    is skipped, and gives false.  ``flowlens.sources.versions.read_versioned`` reads the table."""
+    start(delivered.sparkSession)
+    changed = load_delivery(clean_table(dedup.dedup_records(delivered)), table, delivery)
+    report(f"delivery {delivery}: " + ("loaded before, skipped" if changed is None else show_text(changed.orderBy("capture_file"), None)))
+    return changed is not None

@@ -121,3 +121,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever storage ``path`` names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def publish_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder that this run wrote its final name, in one step; fail if the name is taken."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(new_path)
+    store = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(new.getParent())
+    if store.exists(new) or not store.rename(old, new):
+        raise FileExistsError(f"{new_path} was written by another run")
