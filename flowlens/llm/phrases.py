@@ -5,9 +5,9 @@ Stripes of the same key are merged counter by counter.  A merged stripe tells ho
 on with each word, and how often with the commonest one, which is what decides whether a longer
 phrase takes the place of a shorter one.
 
-A phrase is never more frequent than the words and pairs in it.  So words and then pairs are first
-counted by hashes alone, and stripes are built only from those that are frequent enough.  Hashes that
-collide can only let rare phrases into the stripes, where texts are counted.
+A phrase is never more frequent than the words, pairs and triples in it.  So these are first counted by
+hashes, and stripes are built only from those that are frequent enough.  In stripes, a word is a number
+of 64 bits, its hash, and each number's text is kept once.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from flowlens.llm.words import hash_spans, mix, text_groups
 from flowlens.session import remove_own_folder
 
 LONGEST = 4
-HELD = 200_000  # phrases that a task counts before it hands on its stripes
-SLOTS = 1024  # parts of the stripe of all words
+HELD = 1_500_000  # counts that a task holds before it hands on its stripes
+SLOTS = (1024, 8)  # parts of the stripe of all words, and of any other
 
 _breaks = np.zeros(256, dtype=bool)
 _breaks[list(b".,;:!?\n\v\f\r")] = True
@@ -78,22 +78,22 @@ class Words:
                 ok = self.frequent(n, np.flatnonzero(ok), sets[n - 1])
             yield ok
 
-    def words(self, at: int, n: int) -> list[str]:
-        return [self.data[self.starts[i] : self.ends[i]].decode("utf-8", "surrogatepass") for i in range(at, at + n)]
+    def word(self, at: int) -> str:
+        return self.data[self.starts[at] : self.ends[at]].decode("utf-8", "surrogatepass")
 
 
-def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[Words]:
+def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[Words, list[str]]]:
     for frame in frames:
         texts, langs = frame["text"].tolist(), frame["lang"].tolist()
         for low, high in text_groups(texts, 1_500_000):
-            yield Words(texts[low:high], langs[low:high])
+            yield Words(texts[low:high], langs[low:high]), langs[low:high]
 
 
 def frequent_phrases(texts: DataFrame, sets: list[KeySet], least: int) -> KeySet:
     """Keys of the phrases with one word more than the sets have that occur at least ``least`` times."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words in _batches(frames):
+        for words, _ in _batches(frames):
             *_, ok = (ok for _, ok in zip(range(len(sets) + 1), words.candidates(sets), strict=False))
             keys, n = np.unique(words.phrases(len(sets) + 1)[0][ok], return_counts=True)
             yield pd.DataFrame({"key": keys, "n": n})
@@ -105,78 +105,122 @@ def frequent_phrases(texts: DataFrame, sets: list[KeySet], least: int) -> KeySet
     return found
 
 
-STRIPE = "lang string, prefix string, slot int, last array<string>, n array<long>"
+STRIPE = "lang string, prefix binary, slot int, last binary, n binary, texts array<string>"
+COUNTED = "lang string, phrase binary, n long, word string"
+
+
+class Stripes:
+    """The counts of a task: for phrases of each length, arrays of keys, keys of all words but the last,
+    numbers of the words, languages and counts."""
+
+    def __init__(self, sets: list[KeySet]):
+        self.sets, self.held, self.texts, self.langs, self.totals = sets, {}, {}, {}, {}
+
+    def size(self) -> int:
+        return sum(len(part[0]) for parts in self.held.values() for part in parts)
+
+    def add(self, words: Words, langs: list[str]) -> None:
+        code = np.array([zlib.crc32(lang.encode()) for lang in langs], dtype=np.int64)
+        self.langs |= dict(zip(code.tolist(), langs, strict=True))
+        for lang, n in zip(*np.unique(code[words.text], return_counts=True), strict=True):
+            self.totals[int(lang)] = self.totals.get(int(lang), 0) + int(n)
+        for n, ok in enumerate(words.candidates(self.sets), 1):
+            at = np.flatnonzero(ok)
+            keys, first, times = np.unique(words.phrases(n)[0][at], return_index=True, return_counts=True)
+            at = at[first]
+            prefix = words.phrases(n - 1)[0][at] if n > 1 else code[words.text[at]]
+            numbers = np.stack([words.hashes[at + i] for i in range(n)], axis=1)
+            self.held.setdefault(n, []).append((keys, prefix, numbers, code[words.text[at]], times))
+            if n == 1:
+                for number, place in zip(numbers[:, 0].tolist(), at.tolist(), strict=True):
+                    if number not in self.texts:
+                        self.texts[number] = words.word(place)
+
+    def rows(self) -> Iterator[pd.DataFrame]:
+        """The stripes: a row for each key and part, with the last words and their counts."""
+        for n, parts in self.held.items():
+            keys, prefix, numbers, lang, times = (np.concatenate(column) for column in zip(*parts, strict=True))
+            slot = (numbers[:, -1] % np.uint64(SLOTS[n > 1])).astype(np.int64)
+            order = np.lexsort((keys, slot, prefix))
+            keys, prefix, numbers, lang, slot = (x[order] for x in (keys, prefix, numbers, lang, slot))
+            new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+            if not len(new):
+                continue
+            times = np.add.reduceat(times[order], new)
+            prefix, numbers, lang, slot = prefix[new], numbers[new], lang[new], slot[new]
+            begins = np.flatnonzero(np.r_[True, (prefix[1:] != prefix[:-1]) | (slot[1:] != slot[:-1])])
+            last, ends = np.ascontiguousarray(numbers[:, -1]), [*begins[1:].tolist(), len(new)]
+            spans = list(zip(begins.tolist(), ends, strict=True))
+            yield pd.DataFrame({
+                "lang": list(map(self.langs.__getitem__, lang[begins].tolist())),
+                "prefix": [x.tobytes() for x in numbers[begins, :-1]], "slot": slot[begins],
+                "last": [last[i:j].tobytes() for i, j in spans], "n": [times[i:j].tobytes() for i, j in spans],
+                "texts": [list(map(self.texts.__getitem__, last[i:j].tolist())) for i, j in spans] if n == 1 else None})
+        for lang, total in self.totals.items():
+            yield pd.DataFrame({"lang": [self.langs[lang]], "prefix": [b""], "slot": [-1], "last": [bytes(8)],
+                                "n": [np.int64(total).tobytes()], "texts": [[""]]})
+
+
+def merge_stripes(frame: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Add up stripes of equal keys, which stand next to each other, word by word."""
+    lang, prefix, slot = (frame[c].to_numpy() for c in ("lang", "prefix", "slot"))
+    stripe = np.cumsum(np.r_[False, (lang[1:] != lang[:-1]) | (prefix[1:] != prefix[:-1]) | (slot[1:] != slot[:-1])])
+    row = np.repeat(np.arange(len(frame)), [len(x) // 8 for x in frame["last"]])
+    last, n = (np.frombuffer(b"".join(frame[c]), dtype=np.int64) for c in ("last", "n"))
+    order = np.lexsort((last, stripe[row]))
+    row, last, n = row[order], last[order], n[order]
+    new = np.flatnonzero(np.r_[True, (last[1:] != last[:-1]) | (stripe[row[1:]] != stripe[row[:-1]])])
+    n = np.add.reduceat(n, new)
+    kept = np.flatnonzero((n >= least) | (slot[row[new]] < 0))
+    new, n = new[kept], n[kept]
+    words = [None] * len(new)
+    texts = frame["texts"].to_numpy()
+    if any(t is not None for t in texts):
+        own = np.array([w for t, x in zip(texts, frame["last"], strict=True)
+                        for w in (t if t is not None else [None] * (len(x) // 8))], dtype=object)
+        words = own[order][new]
+    phrases = [b"" if slot[i] < 0 else prefix[i] + w.tobytes() for i, w in zip(row[new].tolist(), last[new], strict=True)]
+    return pd.DataFrame({"lang": lang[row[new]], "phrase": phrases, "n": n, "word": words})
 
 
 def count_phrases(docs: DataFrame, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """How often each phrase of one to four words occurs in each language, if at least ``least`` times.
 
     ``A``-``Z`` count as ``a``-``z``; words stand between spaces and tabs, and phrases do not reach over
-    punctuation or line ends.  Returns ``lang`` (``und`` for null), ``prefix`` (all words but the last),
-    ``last`` and ``n``; a row with an empty ``last`` has the number of all words of the language.  Null
-    and empty texts have no words; repeated rows count again."""
+    punctuation or line ends.  Returns ``lang`` (``und`` for null), ``phrase`` (8 bytes for each word), ``n``,
+    and ``word``, the text of a single word; an empty phrase has the number of all words of the language.
+    Null and empty texts have no words; repeated rows count again."""
     spark = docs.sparkSession
     start(spark)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     sets: list[KeySet] = []
-    for _ in range(2):
+    for _ in range(LONGEST - 1):
         sets.append(frequent_phrases(texts, sets, least))
 
-    def stripes(totals: dict[int, int], phrases: dict[int, tuple[str, str, str]]) -> pd.DataFrame:
-        found: dict[tuple[str, str, int], tuple[list[str], list[int]]] = {}
-        for key, (lang, prefix, last) in phrases.items():
-            slot = zlib.crc32(last.encode("utf-8", "surrogatepass")) % (8 if prefix else SLOTS)
-            words, n = found.setdefault((lang, prefix, slot), ([], []))
-            words.append(last)
-            n.append(totals[key])
-        rows = [(*key, *stripe) for key, stripe in found.items()]
-        return pd.DataFrame(rows, columns=["lang", "prefix", "slot", "last", "n"])
-
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[int, int] = {}
-        phrases: dict[int, tuple[str, str, str]] = {}
-        for frame in frames:
-            texts, langs = frame["text"].tolist(), frame["lang"].tolist()
-            for low, high in text_groups(texts, 1_500_000):
-                words, own = Words(texts[low:high], langs[low:high]), langs[low:high]
-                for text, n in zip(*np.unique(words.text, return_counts=True), strict=True):
-                    key = -1 - zlib.crc32(own[text].encode())
-                    totals[key] = totals.get(key, 0) + int(n)
-                    phrases[key] = (own[text], "", "")
-                for n, ok in enumerate(words.candidates(sets), 1):
-                    at = np.flatnonzero(ok)
-                    keys, first, times = np.unique(words.phrases(n)[0][at], return_index=True, return_counts=True)
-                    for key, place, count in zip(keys.tolist(), at[first].tolist(), times.tolist(), strict=True):
-                        if key in totals:
-                            totals[key] += count
-                        else:
-                            totals[key] = count
-                            *prefix, last = words.words(place, n)
-                            phrases[key] = (own[words.text[place]], " ".join(prefix), last)
-                if len(totals) > HELD:
-                    yield stripes(totals, phrases)
-                    totals, phrases = {}, {}
-        if totals:
-            yield stripes(totals, phrases)
+        stripes = Stripes(sets)
+        for words, langs in _batches(frames):
+            stripes.add(words, langs)
+            if stripes.size() > HELD:
+                yield from stripes.rows()
+                stripes = Stripes(sets)
+        yield from stripes.rows()
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, counter = None, {}
+        open_rows = None  # of the last stripe, which may go on in the next frame
         for frame in frames:
-            rows = []
-            for lang, prefix, slot, last, n in zip(*(frame[c] for c in frame), strict=True):
-                if (lang, prefix, slot) != key:
-                    rows += [(*key[:2], w, c) for w, c in counter.items() if c >= least or not w] if key else []
-                    key, counter = (lang, prefix, slot), {}
-                for word, count in zip(last.tolist(), n.tolist(), strict=True):
-                    counter[word] = counter.get(word, 0) + count
-            yield pd.DataFrame(rows, columns=["lang", "prefix", "last", "n"])
-        if key:
-            yield pd.DataFrame([(*key[:2], w, c) for w, c in counter.items() if c >= least or not w],
-                               columns=["lang", "prefix", "last", "n"])
+            frame = frame if open_rows is None else pd.concat([open_rows, frame], ignore_index=True)
+            final = frame.iloc[-1] if len(frame) else None
+            same = (frame["lang"] == final["lang"]) & (frame["prefix"] == final["prefix"]) & (frame["slot"] == final["slot"])
+            open_rows, done = frame[same], frame[~same]
+            if len(done):
+                yield merge_stripes(done, least)
+        if open_rows is not None:
+            yield merge_stripes(open_rows, least)
 
     keys = ["lang", "prefix", "slot"]
     dealt = texts.mapInPandas(collect, STRIPE).repartition(*keys).sortWithinPartitions(*keys)
-    counts, _ = materialize(dealt.mapInPandas(merge, "lang string, prefix string, last string, n long"), "phrases")
+    counts, _ = materialize(dealt.mapInPandas(merge, COUNTED), "phrases")
     for known in sets:
         remove_own_folder(spark, known.folder)
     return counts
@@ -192,27 +236,30 @@ def mine_collocations(docs: DataFrame, least: int = 30, most: int | None = 2000,
     ``lang, rank, phrase, a, l, r, n, score``, the ``most`` best of each language (null: all), where ``n``
     counts all words of the language; ties go to the commoner phrase, then by its bytes.  Texts are
     counted as ``count_phrases`` says."""
-    counts = count_phrases(docs, least, text_col, lang_col)
-    total = counts.where("last = ''").select("lang", F.col("n").alias("words"))
-    known = counts.where("last <> ''").select(
-        "lang", "prefix", "last", F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "last").alias("phrase"), "n")
-    phrases = known.where("prefix <> ''").withColumn("w", F.split("phrase", " "))
+    counts = count_phrases(docs, least, text_col, lang_col).withColumn("size", F.expr("octet_length(phrase) div 8"))
+    total = counts.where("size = 0").select("lang", F.col("n").alias("words"))
+    phrases = counts.where("size > 1").select("lang", "phrase", "size", "n")
 
     # A longer phrase that covers this one holds a phrase with one word more that covers it as well.
-    after = phrases.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.max("n").alias("longer"))
-    before = phrases.groupBy("lang", F.expr("array_join(slice(w, 2, 4), ' ')").alias("phrase")).agg(F.max("n").alias("longer"))
-    longer = after.union(before).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    inner = F.explode(F.expr("array(substring(phrase, 1, 8 * size - 8), substring(phrase, 9))"))
+    longer = phrases.select("lang", inner.alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     exact = "decimal(38,0)"
     free = phrases.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer").cast(exact) < covered * F.col("n").cast(exact)))
 
-    cuts = free.withColumn("k", F.explode(F.expr("sequence(1, size(w) - 1)"))).select(
-        "lang", "phrase", F.col("n").alias("a"), "k", F.expr("array_join(slice(w, 1, k), ' ')").alias("first"),
-        F.expr("array_join(slice(w, k + 1, 4), ' ')").alias("rest"))
-    cuts = cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
-    cuts = cuts.join(known.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
+    cuts = free.withColumn("k", F.explode(F.expr("sequence(1, cast(size AS int) - 1)"))).select(
+        "lang", "phrase", F.col("n").alias("a"), "k", F.expr("substring(phrase, 1, 8 * k)").alias("first"),
+        F.expr("substring(phrase, 8 * k + 1)").alias("rest"))
+    for part, name in (("first", "l"), ("rest", "r")):
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part])
     score = F.expr(f"(cast(2000000 AS {exact}) * cast(a AS decimal(20,0))) div (cast(l AS {exact}) + r)")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+
+    each = scored.select("lang", "phrase", F.posexplode(F.expr(
+        "transform(sequence(0, cast(octet_length(phrase) div 8 AS int) - 1), i -> substring(phrase, 8 * i + 1, 8))")).alias("i", "one"))
+    each = each.join(counts.where("size = 1").select("lang", F.col("phrase").alias("one"), "word"), ["lang", "one"])
+    texts = each.groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("i", "word"))).alias("w"))
+    scored = scored.join(texts, ["lang", "phrase"]).withColumn("phrase", F.array_join("w.word", " "))
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     ranked = scored.withColumn("rank", rank)
     ranked = ranked.where(F.col("rank") <= most) if most is not None else ranked
