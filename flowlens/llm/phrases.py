@@ -173,7 +173,7 @@ def merge_stripes(frame: pd.DataFrame, least: int) -> pd.DataFrame:
     n = np.add.reduceat(n, new)
     kept = np.flatnonzero((n >= least) | (slot[row[new]] < 0))
     new, n = new[kept], n[kept]
-    words = [None] * len(new)
+    words = np.full(len(new), None, dtype=object)
     texts = frame["texts"].to_numpy()
     if any(t is not None for t in texts):
         own = np.array([w for t, x in zip(texts, frame["last"], strict=True)

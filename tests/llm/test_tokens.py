@@ -189,6 +189,13 @@ def test_collocations_equal_the_plain_version(spark, monkeypatch, held):
     assert len(found) == 180
 
 
+def test_stripes_of_rare_phrases_leave_rows_without_counts(spark):
+    word, once = np.uint64(7).tobytes(), np.int64(1).tobytes()
+    stripe = spark.createDataFrame([("xx", word, 0, word, once, None)], phrases.STRIPE)
+    merged = stripe.mapInPandas(lambda frames: (phrases.merge_stripes(f, 2) for f in frames), phrases.COUNTED)
+    assert merged.count() == 0
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, [])
     assert alignment.align_tokens(docs, alignment.default_pair()).count() == 0
