@@ -28,7 +28,8 @@ from flowlens.session import remove_own_folder
 
 LONGEST = 4
 HELD = 1_500_000  # counts that a task holds before it hands on its stripes
-SLOTS = (1024, 8)  # parts of the stripe of all words, and of any other
+SLOTS = (1024, 8)  # pieces of the stripe of all words, and of any other
+PART_CHARS = 4_000_000  # of all texts for each part into which stripes are dealt
 
 _breaks = np.zeros(256, dtype=bool)
 _breaks[list(b".,;:!?\n\v\f\r")] = True
@@ -105,7 +106,8 @@ def frequent_phrases(texts: DataFrame, sets: list[KeySet], least: int) -> KeySet
     return found
 
 
-STRIPE = "lang string, prefix binary, slot int, last binary, n binary, texts array<string>"
+# Stripes that a task hands on together: numbers of the words of each phrase, and its count.
+STRIPES = "lang string, size int, part long, words binary, n binary, texts array<string>"
 COUNTED = "lang string, phrase binary, n long, word string"
 
 
@@ -113,8 +115,9 @@ class Stripes:
     """The counts of a task: for phrases of each length, arrays of keys, keys of all words but the last,
     numbers of the words, languages and counts."""
 
-    def __init__(self, sets: list[KeySet]):
-        self.sets, self.held, self.texts, self.langs, self.totals = sets, {}, {}, {}, {}
+    def __init__(self, sets: list[KeySet], parts: int):
+        self.sets, self.parts = sets, parts
+        self.held, self.texts, self.langs, self.totals = {}, {}, {}, {}
 
     def size(self) -> int:
         return sum(len(part[0]) for parts in self.held.values() for part in parts)
@@ -137,50 +140,45 @@ class Stripes:
                         self.texts[number] = words.word(place)
 
     def rows(self) -> Iterator[pd.DataFrame]:
-        """The stripes: a row for each key and part, with the last words and their counts."""
-        for n, parts in self.held.items():
+        """The stripes, in a row for each language, length and part."""
+        for size, parts in self.held.items():
             keys, prefix, numbers, lang, times = (np.concatenate(column) for column in zip(*parts, strict=True))
-            slot = (numbers[:, -1] % np.uint64(SLOTS[n > 1])).astype(np.int64)
-            order = np.lexsort((keys, slot, prefix))
-            keys, prefix, numbers, lang, slot = (x[order] for x in (keys, prefix, numbers, lang, slot))
-            new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
-            if not len(new):
+            if not len(keys):
                 continue
-            times = np.add.reduceat(times[order], new)
-            prefix, numbers, lang, slot = prefix[new], numbers[new], lang[new], slot[new]
-            begins = np.flatnonzero(np.r_[True, (prefix[1:] != prefix[:-1]) | (slot[1:] != slot[:-1])])
-            last, ends = np.ascontiguousarray(numbers[:, -1]), [*begins[1:].tolist(), len(new)]
-            spans = list(zip(begins.tolist(), ends, strict=True))
+            piece = prefix.astype(np.uint64) + numbers[:, -1] % np.uint64(SLOTS[size > 1])
+            part = (mix(piece) % np.uint64(self.parts)).astype(np.int64)
+            order = np.lexsort((keys, part, lang))
+            keys, numbers, lang, part = (x[order] for x in (keys, numbers, lang, part))
+            new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            times, numbers, lang, part = np.add.reduceat(times[order], new), numbers[new], lang[new], part[new]
+            begins = np.flatnonzero(np.r_[True, (lang[1:] != lang[:-1]) | (part[1:] != part[:-1])])
+            spans = list(zip(begins.tolist(), [*begins[1:].tolist(), len(new)], strict=True))
             yield pd.DataFrame({
-                "lang": list(map(self.langs.__getitem__, lang[begins].tolist())),
-                "prefix": [x.tobytes() for x in numbers[begins, :-1]], "slot": slot[begins],
-                "last": [last[i:j].tobytes() for i, j in spans], "n": [times[i:j].tobytes() for i, j in spans],
-                "texts": [list(map(self.texts.__getitem__, last[i:j].tolist())) for i, j in spans] if n == 1 else None})
+                "lang": list(map(self.langs.__getitem__, lang[begins].tolist())), "size": size, "part": part[begins],
+                "words": [numbers[i:j].tobytes() for i, j in spans], "n": [times[i:j].tobytes() for i, j in spans],
+                "texts": [list(map(self.texts.__getitem__, numbers[i:j, 0].tolist())) for i, j in spans] if size == 1 else None})
         for lang, total in self.totals.items():
-            yield pd.DataFrame({"lang": [self.langs[lang]], "prefix": [b""], "slot": [-1], "last": [bytes(8)],
-                                "n": [np.int64(total).tobytes()], "texts": [[""]]})
+            yield pd.DataFrame({"lang": [self.langs[lang]], "size": 0, "part": 0, "words": [b""],
+                                "n": [np.int64(total).tobytes()], "texts": None})
 
 
 def merge_stripes(frame: pd.DataFrame, least: int) -> pd.DataFrame:
-    """Add up stripes of equal keys, which stand next to each other, word by word."""
-    lang, prefix, slot = (frame[c].to_numpy() for c in ("lang", "prefix", "slot"))
-    stripe = np.cumsum(np.r_[False, (lang[1:] != lang[:-1]) | (prefix[1:] != prefix[:-1]) | (slot[1:] != slot[:-1])])
-    row = np.repeat(np.arange(len(frame)), [len(x) // 8 for x in frame["last"]])
-    last, n = (np.frombuffer(b"".join(frame[c]), dtype=np.int64) for c in ("last", "n"))
-    order = np.lexsort((last, stripe[row]))
-    row, last, n = row[order], last[order], n[order]
-    new = np.flatnonzero(np.r_[True, (last[1:] != last[:-1]) | (stripe[row[1:]] != stripe[row[:-1]])])
+    """Add up the stripes of one language, length and part, word by word."""
+    lang, size = frame["lang"].iloc[0], int(frame["size"].iloc[0])
+    n = np.frombuffer(b"".join(frame["n"]), dtype=np.int64)
+    if not size:
+        return pd.DataFrame({"lang": [lang], "phrase": [b""], "n": [n.sum()], "word": np.full(1, None, dtype=object)})
+    numbers = np.frombuffer(b"".join(frame["words"]), dtype=np.uint64).reshape(-1, size)
+    order = np.lexsort(numbers.T[::-1])
+    numbers, n = numbers[order], n[order]
+    new = np.flatnonzero(np.r_[True, (numbers[1:] != numbers[:-1]).any(axis=1)])
     n = np.add.reduceat(n, new)
-    kept = np.flatnonzero((n >= least) | (slot[row[new]] < 0))
-    new, n = new[kept], n[kept]
+    new, n = new[n >= least], n[n >= least]
     words = np.full(len(new), None, dtype=object)
-    texts = frame["texts"].to_numpy()
-    if any(t is not None for t in texts):
-        own = np.array([w for t, x in zip(texts, frame["last"], strict=True)
-                        for w in (t if t is not None else [None] * (len(x) // 8))], dtype=object)
-        words = own[order][new]
-    phrases = [b"" if slot[i] < 0 else prefix[i] + w.tobytes() for i, w in zip(row[new].tolist(), last[new], strict=True)]
-    return pd.DataFrame({"lang": lang[row[new]], "phrase": phrases, "n": n, "word": words})
+    if size == 1:
+        words = np.array([w for texts in frame["texts"] for w in texts], dtype=object)[order][new]
+    phrases = np.array([x.tobytes() for x in numbers[new]], dtype=object)
+    return pd.DataFrame({"lang": np.full(len(new), lang, dtype=object), "phrase": phrases, "n": n, "word": words})
 
 
 def count_phrases(docs: DataFrame, least: int = 30, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -197,30 +195,19 @@ def count_phrases(docs: DataFrame, least: int = 30, text_col: str = "text", lang
     for _ in range(LONGEST - 1):
         sets.append(frequent_phrases(texts, sets, least))
 
+    parts = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS
+
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stripes = Stripes(sets)
+        stripes = Stripes(sets, parts)
         for words, langs in _batches(frames):
             stripes.add(words, langs)
             if stripes.size() > HELD:
                 yield from stripes.rows()
-                stripes = Stripes(sets)
+                stripes = Stripes(sets, parts)
         yield from stripes.rows()
 
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_rows = None  # of the last stripe, which may go on in the next frame
-        for frame in frames:
-            frame = frame if open_rows is None else pd.concat([open_rows, frame], ignore_index=True)
-            final = frame.iloc[-1] if len(frame) else None
-            same = (frame["lang"] == final["lang"]) & (frame["prefix"] == final["prefix"]) & (frame["slot"] == final["slot"])
-            open_rows, done = frame[same], frame[~same]
-            if len(done):
-                yield merge_stripes(done, least)
-        if open_rows is not None:
-            yield merge_stripes(open_rows, least)
-
-    keys = ["lang", "prefix", "slot"]
-    dealt = texts.mapInPandas(collect, STRIPE).repartition(*keys).sortWithinPartitions(*keys)
-    counts, _ = materialize(dealt.mapInPandas(merge, COUNTED), "phrases")
+    dealt = texts.mapInPandas(collect, STRIPES).groupBy("lang", "size", "part")
+    counts, _ = materialize(dealt.applyInPandas(lambda frame: merge_stripes(frame, least), COUNTED), "phrases")
     for known in sets:
         remove_own_folder(spark, known.folder)
     return counts

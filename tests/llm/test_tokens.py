@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -178,9 +177,10 @@ def plain_collocations(rows: list[tuple], least: int, most: int) -> list[tuple]:
     return sorted(result)
 
 
-@pytest.mark.parametrize("held", [1_500_000, 40])
-def test_collocations_equal_the_plain_version(spark, monkeypatch, held):
+@pytest.mark.parametrize(("held", "chars"), [(1_500_000, 4_000_000), (40, 9_000)])
+def test_collocations_equal_the_plain_version(spark, monkeypatch, held, chars):
     monkeypatch.setattr(phrases, "HELD", held)
+    monkeypatch.setattr(phrases, "PART_CHARS", chars)
     texts = [*ODD, *made_up(5, 300), "one", *["New  York\tCity hall"] * 9, *["in New York CITY"] * 3, "same " * 50, "É é É é " * 9]
     docs = docs_of(spark, texts).repartition(5)
     rows = [(r.text, r.lang) for r in docs.collect()]
@@ -190,9 +190,9 @@ def test_collocations_equal_the_plain_version(spark, monkeypatch, held):
 
 
 def test_stripes_of_rare_phrases_leave_rows_without_counts(spark):
-    word, once = np.uint64(7).tobytes(), np.int64(1).tobytes()
-    stripe = spark.createDataFrame([("xx", word, 0, word, once, None)], phrases.STRIPE)
-    merged = stripe.mapInPandas(lambda frames: (phrases.merge_stripes(f, 2) for f in frames), phrases.COUNTED)
+    words, once = np.array([7, 8], dtype=np.uint64).tobytes(), np.int64(1).tobytes()
+    stripe = spark.createDataFrame([("xx", 2, 0, words, once, None)], phrases.STRIPES)
+    merged = stripe.groupBy("part").applyInPandas(lambda frame: phrases.merge_stripes(frame, 2), phrases.COUNTED)
     assert merged.count() == 0
 
 
