@@ -155,6 +155,16 @@ def assign_endpoints(df: DataFrame, layout: str = "one", hosts: int = 255, seed:
     return df.withColumns({"src": src, "dst": dst})
 
 
+def number_copies(df: DataFrame, key: str = "record_id", name: str = "copy_key") -> DataFrame:
+    """Add a key that tells repeated rows apart: ``key`` and, from its second row on, the row's number."""
+    from pyspark.sql import Window
+
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    first = F.col(key).cast("string")
+    return df.withColumn("__n", number).withColumn(
+        name, F.when(F.col("__n") == 1, first).otherwise(F.concat_ws("#", first, "__n"))).drop("__n")
+
+
 def drift_scale(df: DataFrame, cols: Sequence[str] = FEATURES, seed: int = 42, key: str = "record_id") -> DataFrame:
     """Moderate drift: every feature x becomes x * (0.5 + u), u uniform per row and feature."""
     return df.withColumns(

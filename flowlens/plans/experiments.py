@@ -219,12 +219,12 @@ def drift_evaluation(spark: SparkSession, data_dir: str, output: str | None = No
     # The held-out rows are read three times and perturbed with 93 keyed draws.  Both
     # checkpoints keep the optimizer's constraint inference away from those expressions
     # (it grows combinatorially with them) and read the source only once.
-    test = cut_lineage(test)
+    test = cut_lineage(sampling.number_copies(test))
     scenarios = (
         test.withColumn("scenario", F.lit("in_domain")).withColumn("order", F.lit(0))
-        .unionByName(sampling.drift_scale(test, FEATURES, seed=99).withColumn("scenario", F.lit("moderate_drift"))
+        .unionByName(sampling.drift_scale(test, FEATURES, seed=99, key="copy_key").withColumn("scenario", F.lit("moderate_drift"))
                      .withColumn("order", F.lit(1)))
-        .unionByName(sampling.drift_scale_noise(test, FEATURES, seed=77).withColumn("scenario", F.lit("heavy_drift"))
+        .unionByName(sampling.drift_scale_noise(test, FEATURES, seed=77, key="copy_key").withColumn("scenario", F.lit("heavy_drift"))
                      .withColumn("order", F.lit(2)))
     )
     scenarios = cut_lineage(scenarios)
@@ -251,15 +251,19 @@ def _forest_model(spark: SparkSession, data_dir: str):
     return fit_flow_model(train, make_classifier("random_forest", trees=20, depth=10, seed=SEED), center=True)
 
 
+def save_flow_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Fit the forest of ``forest_train_evaluate``, save it and return its folder."""
+    path = path or output_path(spark, None, "flow_model")
+    _forest_model(spark, data_dir).model.write().overwrite().save(path)
+    return path
+
+
 def score_flows_batch(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       output: str | None = None) -> DataFrame:
     """Score every cleaned flow, labelled or not, with a saved forest and write the
     predictions.  Without ``model_path`` the forest of forest_train_evaluate is fitted
     and saved first."""
-    if model_path is None:
-        model_path = output_path(spark, None, "flow_model")
-        _forest_model(spark, data_dir).model.write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
+    model = PipelineModel.load(model_path or save_flow_model(spark, data_dir))
     scored = score(model, clean_table(flows(spark, data_dir))).select("record_id", "predicted_label", "confidence")
     path = output_path(spark, output, "flow_predictions")
     scored.write.mode("overwrite").parquet(path)

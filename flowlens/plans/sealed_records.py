@@ -6,12 +6,19 @@ sealed records (``arrival``, ``nonce``, ``ciphertext``), as a receiver logs them
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators import envelope
+from flowlens.operators.cleaning import clean_flows
 from flowlens.operators.dedup import dedup_records
-from flowlens.plans.common import flows, output_path
+from flowlens.operators.models import score
+from flowlens.plans.common import flows, output_path, start
+from flowlens.schema import FEATURES, TOPIC
+from flowlens.session import make_folder
+from flowlens.streaming import jobs, sinks
 
 
 def seal_flow_records(spark: SparkSession, data_dir: str, key: bytes, output: str | None = None) -> DataFrame:
@@ -72,8 +79,6 @@ def stream_replay_filter(spark: SparkSession, folder: str, key: bytes, output: s
     """Read sealed arrivals (Parquet files in ``folder``) as a stream and pass each
     nonce's first verified arrival; records whose tag fails never mark a nonce.  Seen
     nonces live in the checkpointed state, so a restart passes no nonce twice."""
-    from flowlens.streaming import jobs, sinks
-
     envelope.validate_key(key)
     reader = spark.readStream.schema(SEALED_ARRIVAL_SCHEMA)
     if max_files_per_trigger:
@@ -82,3 +87,59 @@ def stream_replay_filter(spark: SparkSession, folder: str, key: bytes, output: s
     out = output_path(spark, output, "replay_filter-out")
     sinks.run_to_end(sinks.changelog(kept, out, checkpoint or f"{out}-checkpoint"))
     return sinks.read_changelog(spark, out, ["nonce"], kept.schema).select("arrival", "record_id")
+
+
+TRANSMISSION_SCHEMA = "record_id bigint, copy int, nonce binary, ciphertext binary"
+DETECTION_SCHEMA = "record_id bigint, copy int, status string, predicted_label string"
+
+
+def start_sealed_detection(spark: SparkSession, folder: str, key: bytes, model_path: str, output: str, checkpoint: str,
+                           interval: str | None = None, max_files_per_trigger: int | None = None,
+                           kafka_servers: str | None = None, alert_topic: str = f"{TOPIC}-alerts") -> StreamingQuery:
+    """Guard a stream of sealed flow messages: reject replays and altered records, classify the others with a
+    saved model, and publish every flow that it takes for an attack.
+
+    ``folder`` holds the arrivals as Parquet files.  Verdicts go to ``<output>/verdicts``; alerts go to
+    ``<output>/alerts``, or to a topic if there is a broker.  With an ``interval`` such as ``10 seconds`` the
+    stream runs until it is stopped, else until the arrivals are used up.  A restart with the same
+    ``checkpoint`` goes on where the stream stopped: files hold each verdict and alert once, while a topic
+    may get the alerts of an interrupted micro-batch again."""
+    start(spark)
+    envelope.validate_key(key)
+    model = PipelineModel.load(model_path)
+    reader = spark.readStream.schema(TRANSMISSION_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    payload = "map<string,string>"
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            passing = batch.where("status = 'pass'").withColumn("flow", F.from_json("payload", payload))
+            passing = passing.select("record_id", "copy", "status", *(F.col("flow")[name].alias(name) for name in FEATURES))
+            judged = score(model, clean_flows(passing)).select("record_id", "copy", "status", "predicted_label")
+            judged = judged.unionByName(batch.where("status <> 'pass'").drop("payload"), allowMissingColumns=True)
+            sinks.write_batch(judged, f"{output}/verdicts", batch_id)
+        finally:
+            batch.unpersist()
+        written = spark.read.schema(DETECTION_SCHEMA).parquet(f"{output}/verdicts/batch_id={batch_id}")
+        alerts = written.where("predicted_label <> 'BENIGN'").drop("status")
+        if kafka_servers:
+            messages = alerts.select(F.col("record_id").cast("string").alias("key"), F.to_json(F.struct("*")).alias("value"))
+            (messages.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+             .option("topic", alert_topic).save())
+        else:
+            sinks.write_batch(alerts, f"{output}/alerts", batch_id)
+
+    return sinks.each_batch(jobs.arrival_statuses(reader.parquet(folder), key), judge, checkpoint, processing_time=interval)
+
+
+def sealed_stream_detection(spark: SparkSession, folder: str, key: bytes, model_path: str, output: str | None = None,
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Judge all sealed arrivals that are there, and return every verdict so far: one row for each arrival."""
+    out = output_path(spark, output, "sealed_detection")
+    sinks.run_to_end(start_sealed_detection(spark, folder, key, model_path, out, checkpoint or f"{out}-checkpoint",
+                                            max_files_per_trigger=max_files_per_trigger))
+    make_folder(spark, f"{out}/verdicts")
+    return spark.read.schema(DETECTION_SCHEMA).parquet(f"{out}/verdicts").select("record_id", "copy", "status", "predicted_label")

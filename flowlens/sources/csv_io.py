@@ -8,9 +8,10 @@ unparsable text into null rather than failing or silently turning the column to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,29 @@ from flowlens.functions.timeutil import utc_text
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first line of each text file that has one: ``file``, ``line``.
+
+    All files are read in one step, in which the task of a large file stops after the first rows."""
+    place = F.col("_metadata")
+    decoded = F.url_decode(F.replace(place["file_path"], F.lit("+"), F.lit("%2B")))
+    rest = place["file_size"] - place["file_block_start"] - place["file_block_length"]
+    lines = spark.read.text(paths).select(
+        decoded.alias("file"), F.col("value").alias("line"), (place["file_block_start"] == 0).alias("begins"),
+        (rest > 0).alias("alone"))
+
+    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for frame in frames:
+            new = frame[frame["file"] != frame["file"].shift(fill_value=last or "")]
+            yield new.loc[new["begins"], ["file", "line"]]
+            last = frame["file"].iloc[-1] if len(frame) else last
+            if frame["alone"].any():  # a block that does not end its file has a task to itself
+                return
+
+    return lines.mapInPandas(first, "file string, line string")
+
+
 def read_flow_csv(spark: SparkSession, paths: str | Iterable[str], infer_schema: bool = False) -> DataFrame:
     """Read many headed CSV files as one table; values stay text unless ``infer_schema``.
 
@@ -36,12 +60,15 @@ def read_flow_csv(spark: SparkSession, paths: str | Iterable[str], infer_schema:
         .option("mode", "PERMISSIVE")
     )
     paths = [paths] if isinstance(paths, str) else list(paths)
-    listed = spark.read.format("binaryFile").load(paths).select("path").orderBy("path").collect()
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for (file,) in listed:
-        layouts.setdefault(tuple(spark.read.option("header", True).csv(file).columns), []).append(file)
-    if len(layouts) < 2:
+    headers = first_lines(spark, paths).groupBy("line").agg(F.count("file").alias("files"), F.min("file").alias("example"))
+    known = headers.collect()  # a row for each layout, not for each file
+    if len(known) < 2:
         return reader.csv(paths)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header in known:
+        columns = tuple(spark.read.option("header", True).csv(header["example"]).columns)
+        same = first_lines(spark, paths).where(F.col("line") == header["line"]).select("file")
+        layouts.setdefault(columns, []).extend(file for (file,) in same.collect())
     names: dict[str, str] = {}
     tables = []
     for columns, files in layouts.items():
