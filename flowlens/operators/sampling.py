@@ -88,7 +88,8 @@ def stratified_sample(df: DataFrame, attacks: int = 100, benign: int = 50, seed:
     """Exactly ``attacks`` attack rows and ``benign`` benign rows, drawn uniformly with
     replacement; an empty stratum gives no rows.  Adds ``stratum``.
 
-    Rows are hashed by key into buckets of about ``bucket_rows`` rows.  Bucket sizes give
+    Rows stand in the order of their keys' hashes, of which buckets of about ``bucket_rows`` rows are
+    ranges, so the size of the buckets does not change which rows are drawn.  Bucket sizes give
     each bucket's first position within its stratum; draw ``j`` of a stratum of n rows
     picks position ``floor(u_j * n)``, which falls in one bucket.  Only the buckets holding
     a draw (at most attacks + benign of them) are read again and numbered, so the table is
@@ -97,7 +98,8 @@ def stratified_sample(df: DataFrame, attacks: int = 100, benign: int = 50, seed:
     stratum = F.when(is_attack(label), F.lit("attack")).when(is_benign(label), F.lit("benign"))
     tagged = df.withColumn("stratum", stratum).filter(F.col("stratum").isNotNull())
     buckets = max(1, -(-tagged.count() // bucket_rows))
-    tagged = tagged.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    tagged = tagged.withColumn("__hash", F.shiftrightunsigned(F.xxhash64(F.col(key)), 33))
+    tagged = tagged.withColumn("__bucket", F.shiftright(F.col("__hash") * F.lit(buckets), 31))
     sizes = tagged.groupBy("stratum", "__bucket").agg(F.count(F.lit(1)).alias("__size"))
     from pyspark.sql import Window
 
@@ -126,12 +128,12 @@ def stratified_sample(df: DataFrame, attacks: int = 100, benign: int = 50, seed:
     picks = cut_lineage(picks)
     chosen = tagged.join(F.broadcast(picks.select("stratum", "__bucket").distinct()), ["stratum", "__bucket"],
                          "left_semi")
-    order = [F.col(key)] + [F.col(c) for c in df.columns if c != key]
+    order = [F.col("__hash"), F.col(key)] + [F.col(c) for c in df.columns if c != key]
     numbered = chosen.withColumn(
         "__local", F.row_number().over(Window.partitionBy("stratum", "__bucket").orderBy(*order))
     )
     out = numbered.join(F.broadcast(picks), ["stratum", "__bucket", "__local"])
-    return out.drop("__bucket", "__local")
+    return out.drop("__hash", "__bucket", "__local")
 
 
 def assign_endpoints(df: DataFrame, layout: str = "one", hosts: int = 255, seed: int = 42,

@@ -47,6 +47,12 @@ def test_stratified_sample_exact(spark, scale):
     assert {r.record_id for r in rows} <= originals
 
 
+def test_stratified_sample_does_not_depend_on_buckets(spark):
+    df = flow_records(spark, data_dir("sf0.001"))
+    drawn = [sorted(r.record_id for r in sampling.stratified_sample(df, 30, 20, bucket_rows=n).collect()) for n in (50, 1_000_000)]
+    assert len(drawn[0]) == 50 and drawn[0] == drawn[1]
+
+
 def test_stratified_sample_empty_stratum(spark):
     df = flow_records(spark, data_dir(SF)).filter(F.trim("label") == "BENIGN")
     out = sampling.stratified_sample(df, 100, 50)
