@@ -200,8 +200,10 @@ def _add_level(texts: DataFrame, model: NgramModel, span: int, last: bool, folde
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def dealt() -> Iterator[pd.DataFrame]:
             key, n = add_counts(keys, times)
+            if not len(key):
+                return
             file = key // words // span
-            begins = np.flatnonzero(np.r_[True, file[1:] != file[:-1]]) if len(key) else []
+            begins = np.flatnonzero(np.r_[True, file[1:] != file[:-1]])
             for low, high in zip(begins, [*begins[1:], len(key)], strict=True):
                 yield pd.DataFrame({"file": file[low : low + 1], "n": [pack_numbers(n[low:high])],
                                     "keys": [pack_numbers(np.diff(key[low:high], prepend=0))]})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowlens.llm import chat, jaccard, language, mixing, ngrams, personal, pieces, quality
+from flowlens.llm.arrays import save_array
 
 DOCS = "doc_id long, text string, source string, component long, n_shingles string"
 ODD = [None, "", " \t\n", "one", "one two", "ONE  two", "é日本 🙂 " * 3, "long " * 30_000]
@@ -201,11 +202,18 @@ def test_language_model_keeps_sequences_seen_once(spark):
     assert seen > unseen + 0.5
 
 
+def test_language_model_counts_tables_with_empty_partitions(spark):
+    docs = docs_of(spark, ["a b", "b a b"]).repartition(8)
+    model = ngrams.train_ngrams(docs)
+    assert (model.tokens, model.words) == (7, 3)
+    assert sorted(r.n_known for r in ngrams.score_texts(docs, model).collect()) == [3, 4]
+
+
 def test_sorted_keys_find_what_was_stored(tmp_path):
     draw = np.random.default_rng(9)
     keys = np.unique(np.r_[draw.integers(0, 2**62, 5000), draw.integers(0, 9000, 5000)]).astype(np.uint64)
     for name, values in ngrams.encode_sorted(keys).items():
-        ngrams._save(str(tmp_path), f"a-{name}", values)
+        save_array(str(tmp_path), f"a-{name}", values)
     stored = ngrams.SortedKeys(str(tmp_path), "a")
     assert (stored.find(keys) == np.arange(len(keys))).all()
     missing = np.setdiff1d(draw.integers(0, 2**62, 5000).astype(np.uint64), keys)
