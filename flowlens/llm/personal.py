@@ -252,12 +252,18 @@ def describe_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def count_kind(spans: Column, name: str) -> Column:
+    """How many spans are of a kind."""
+    kind = KINDS.index(name)
+    # A second parameter of the function, even one with a default, would get the span's position.
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts and a digest of pattern matches, and every span."""
     found = find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
     certain = F.filter("spans", lambda s: s["pattern"])
-    counts = [F.size(F.filter(certain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [count_kind(certain, name).alias(f"n_{name}") for name in KINDS]
     return found.select("doc_id", *counts, F.sha2(describe_spans(certain), 256).alias("base_sha256"),
                         describe_spans(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: ~s["pattern"])).alias("n_added"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -157,6 +158,19 @@ def test_personal_data_keeps_every_pattern_match(spark):
     assert masked == {0: "x <email> y", 1: None, 2: "call <phone>"}
 
 
+def test_personal_data_counts_each_kind(spark, scratch):
+    # All addresses and numbers are made up.
+    texts = ["1.2.3.4 a@b.c 4111 1111 1111 1111 x@y.z", "+12 345 678 90 and 4.3.2.1", "a@b.c d@e.f 9.9.9.9", "none", None]
+    docs_of(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in personal.personal_data(spark, scratch).collect()}
+    for i, text in enumerate(texts):
+        spans = plain_spans(text or "")
+        counts = Counter(kind for _, kind, _ in spans)
+        assert [found[i][f"n_{name}"] for name in personal.KINDS] == [counts[k] for k in range(4)]
+        described = ",".join(f"{personal.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert found[i].base_sha256 == hashlib.sha256(described.encode()).hexdigest()
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     import sentencepiece
 
