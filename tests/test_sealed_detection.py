@@ -47,6 +47,19 @@ def test_every_arrival_gets_one_status_over_restarts(spark, scratch):
                                     if r.predicted_label not in (None, "BENIGN")) and alerts
 
 
+def test_nonces_are_kept_without_a_python_call_for_each(spark, scratch):
+    model = experiments.save_flow_model(spark, data_dir("sf0.001"), f"{scratch}/model")
+    flows = dedup_records(flow_records(spark, data_dir("sf0.001")))
+    sealed = envelope.seal_records(flows, KEY, streams.message_value()).withColumn("copy", F.lit(1))
+    sealed.write.parquet(f"{scratch}/arrivals")
+    query = sealed_records.start_sealed_detection(spark, f"{scratch}/arrivals", KEY, model, f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    steps = [p for p in query.recentProgress if p["numInputRows"]]
+    assert [[s["operatorName"] for s in p["stateOperators"]] for p in steps] == [["dedupe"]]
+    # One source serves arrivals and new nonces, so both are always those of the same files.
+    assert len(steps[0]["sources"]) == 1 and steps[0]["stateOperators"][0]["numRowsTotal"] == flows.count()
+
+
 def test_a_key_of_wrong_length_is_refused(spark, scratch):
     model = experiments.save_flow_model(spark, data_dir("sf0.001"), f"{scratch}/model")
     with pytest.raises(ValueError, match="16 or 32 bytes"):
