@@ -65,7 +65,12 @@ class PieceModel:
         self.rank = {piece: -source.get_score(i) for piece, i in self.ids.items()}
         if len(self.bytes) != 256 or any(re.search(rf"{_LETTER}{_OTHER}|[^{MARK}]{MARK}|\n.|.\n", piece) for piece in self.ids):
             raise ValueError("the vocabulary must have all byte pieces, and no piece may reach over a word's end")
-        self.longest = max(map(len, self.ids))
+        endings: dict[str, set[int]] = {}
+        for piece in self.ids:
+            if len(piece) > 1:
+                endings.setdefault(piece[-2:], set()).add(len(piece))
+        # The lengths of pieces by their last two characters, longest first.
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in endings.items()}
         self.output = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
         self.output |= {i: bytes([value]) for value, i in self.bytes.items()}
         self.path = path
@@ -98,18 +103,25 @@ class PieceModel:
 
     def learn_words(self) -> None:
         """Encode the new words, keeping the forward table of the prefix that each shares with the next."""
-        memory, rank, apart = self.memory, self.rank, self.memory.apart
+        memory, ids, rank, apart, lengths = self.memory, self.ids, self.rank, self.memory.apart, self.lengths
         last: list[str] = [""]  # last[i]: the piece that ends the first i characters
         before = ""
         first = len(memory.begins)
         memory.begins.extend([0] * len(memory.new))
         memory.sizes.extend([0] * len(memory.new))
         for number, word in sorted(enumerate(memory.new, first), key=itemgetter(1)):
-            shared = len(os.path.commonprefix((before, word)))
+            shared = 0
+            for known, character in zip(before, word, strict=False):
+                if known != character:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 found = word[end - 1]
-                for begin in range(end - self.longest if end > self.longest else 0, end):
+                for length in lengths.get(word[end - 2 : end], ()) if end > 1 else ():
+                    begin = end - length
+                    if begin < 0:
+                        continue
                     piece = word[begin:end]
                     if piece in rank and (apart.get((last[begin], piece)) or self.stay_apart(last[begin], piece)):
                         found = piece
@@ -121,8 +133,8 @@ class PieceModel:
                 end -= len(last[end])
             memory.begins[number] = len(memory.ids)
             for piece in reversed(pieces):
-                if piece in self.ids:
-                    memory.ids.append(self.ids[piece])
+                if (own := ids.get(piece)) is not None:
+                    memory.ids.append(own)
                 else:
                     memory.ids.extend(self.bytes[b] for b in piece.encode())
             memory.sizes[number] = len(memory.ids) - memory.begins[number]
