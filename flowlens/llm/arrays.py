@@ -40,13 +40,13 @@ def open_array(folder: str, name: str) -> np.ndarray:
     """Map an array of the shared folder into memory, by way of an unnamed local copy if it is remote."""
     store, path = _store(folder)
     if isinstance(store, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
+        return np.asarray(np.load(f"{path}/{name}.npy", mmap_mode="r"))
     with tempfile.NamedTemporaryFile() as copy:  # the mapping outlives the file's name
         with store.open_input_stream(f"{path}/{name}.npy") as source:
             while block := source.read(1 << 24):
                 copy.write(block)
         copy.flush()
-        return np.load(copy.name, mmap_mode="r")
+        return np.asarray(np.load(copy.name, mmap_mode="r"))
 
 
 @dataclass

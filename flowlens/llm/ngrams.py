@@ -13,7 +13,7 @@ Workers open these files without reading them whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -62,18 +62,17 @@ class SortedKeys:
         inside = np.flatnonzero((keys >= self.first) & (high < len(self.pointers) - 1))
         high = high[inside].astype(np.int64)
         wanted = (relative[inside] & ((np.uint64(1) << self.shift) - np.uint64(1))).astype(self.low.dtype)
-        begin, end = self.pointers[high].astype(np.int64), self.pointers[high + 1].astype(np.int64)
-        last, active = end.copy(), np.flatnonzero(begin < end)
-        while len(active):
-            middle = (begin[active] + end[active]) >> 1
-            less = self.low[middle] < wanted[active]
-            begin[active[less]] = middle[less] + 1
-            end[active[~less]] = middle[~less]
-            active = active[begin[active] < end[active]]
-        hit = begin < last
-        hit[hit] = self.low[begin[hit]] == wanted[hit]
+        at = self.pointers[high].astype(np.int64)
+        size = self.pointers[high + 1] - at
+        filled = size > 0
+        inside, wanted, at, size = inside[filled], wanted[filled], at[filled], size[filled]
+        while size.max(initial=0) > 1:  # the last entry up to the wanted one is among ``size`` from ``at``
+            half = size >> 1
+            at = np.where(self.low[at + half] <= wanted, at + half, at)
+            size -= half
+        hit = self.low[at] == wanted
         found = np.full(len(keys), -1, dtype=np.int64)
-        found[inside[hit]] = begin[hit]
+        found[inside[hit]] = at[hit]
         return found
 
 
@@ -94,34 +93,50 @@ class Level:
             self.opened[number, what] = SortedKeys(self.folder, name) if what == "keys" else open_array(self.folder, name)
         return self.opened[number, what]
 
-    def _dealt(self, values: np.ndarray, firsts: str) -> Iterator[tuple[int, np.ndarray]]:
-        """The file of each value, by the files' first values, and where its values stand."""
-        which = np.searchsorted(self.files[firsts].to_numpy()[1:], values, side="right")
-        return ((number, at) for number in range(len(self.files)) if len(at := np.flatnonzero(which == number)))
+    def _each(self, values: np.ndarray, firsts: str, kind: type, look_up: Callable) -> np.ndarray:
+        """What ``look_up`` gives for a file's number and the values of that file, by the files' first
+        values.  Each different value is looked up once, from the smallest to the largest, so that files
+        are read from their start to their end."""
+        if not len(values):
+            return np.zeros(0, dtype=kind)
+        order = np.argsort(values)
+        ranked = values[order]
+        new = np.r_[True, ranked[1:] != ranked[:-1]]
+        different = ranked[new]
+        limits = np.r_[0, np.searchsorted(different, self.files[firsts].to_numpy()[1:]), len(different)]
+        found = np.empty(len(different), dtype=kind)
+        for number in np.flatnonzero(np.diff(limits)).tolist():
+            part = slice(limits[number], limits[number + 1])
+            found[part] = look_up(number, different[part])
+        result = np.empty(len(values), dtype=kind)
+        result[order] = found[np.cumsum(new) - 1]
+        return result
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Positions of keys in the whole level, or -1."""
-        found = np.full(len(keys), -1, dtype=np.int64)
-        for number, at in self._dealt(keys, "key"):
-            local = self._part(number, "keys").find(keys[at].astype(np.uint64))
-            found[at] = np.where(local >= 0, local + self.files["begin"][number], -1)
-        return found
+        def look_up(number: int, keys: np.ndarray) -> np.ndarray:
+            local = self._part(number, "keys").find(keys.astype(np.uint64))
+            return np.where(local >= 0, local + self.files["begin"][number], -1)
+
+        return self._each(keys, "key", np.int64, look_up)
 
     def take(self, what: str, positions: np.ndarray) -> np.ndarray:
         """Stored values of entries."""
-        result = np.zeros(len(positions))
-        for number, at in self._dealt(positions, "begin"):
-            result[at] = self._part(number, what)[positions[at] - self.files["begin"][number]]
-        return result
+        def look_up(number: int, positions: np.ndarray) -> np.ndarray:
+            return self._part(number, what)[positions - self.files["begin"][number]]
+
+        return self._each(positions, "begin", float, look_up)
 
     def left_over(self, contexts: np.ndarray) -> np.ndarray:
         """The share of each context's probability that its entries leave to shorter contexts."""
-        result = np.ones(len(contexts))
-        for number, at in self._dealt(contexts, "context"):
-            left, place = self._part(number, "left"), contexts[at] - self.files["context"][number]
+        def look_up(number: int, contexts: np.ndarray) -> np.ndarray:
+            left, place = self._part(number, "left"), contexts - self.files["context"][number]
             inside = (place >= 0) & (place < len(left))
-            result[at[inside]] = 10 ** (-left[place[inside]].astype(float) / LOG_STEPS)
-        return result
+            result = np.ones(len(contexts))
+            result[inside] = 10 ** (-left[place[inside]].astype(float) / LOG_STEPS)
+            return result
+
+        return self._each(contexts, "context", float, look_up)
 
 
 def _quantise(chance: np.ndarray) -> np.ndarray:

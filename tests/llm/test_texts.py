@@ -234,6 +234,17 @@ def test_sorted_keys_find_what_was_stored(tmp_path):
     assert (stored.find(missing) == -1).all()
 
 
+def test_each_sequence_is_looked_up_once_in_rising_order(spark, monkeypatch):
+    texts = family_texts(10, 6, 3)
+    model = ngrams.train_ngrams(docs_of(spark, texts))
+    single = [model.score([text]) for text in texts]
+    asked, find = [], ngrams.SortedKeys.find
+    monkeypatch.setattr(ngrams.SortedKeys, "find", lambda self, keys: asked.append(keys) or find(self, keys))
+    together = model.score(texts)
+    assert len(asked) == 3 and all((keys[1:] > keys[:-1]).all() for keys in asked)
+    assert together["score"].tolist() == pytest.approx([float(one["score"].iloc[0]) for one in single])
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # The turns are made up.
     turn = [("user", "hi"), ("assistant", "yes <|end|>"), ("user", None), (None, "ok")]
