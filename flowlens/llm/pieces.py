@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterable
+from functools import cache
 from operator import itemgetter
 
 import numpy as np
@@ -21,31 +23,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.common import start, table
+from flowlens.llm.words import hash_values, text_groups
 
 MARK = "▁"  # stands for a space
 REMEMBERED = 800_000
 
 # No piece goes on with anything but a letter after a letter, so a run of letters ends a word.
+# A word has marks, then other characters, then letters; each line break is a word of its own.
 _LETTER, _OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
-_WORDS = re.compile(rf"{MARK}*(?:(?![{MARK}\n]){_OTHER})*{_LETTER}+|{MARK}*(?:(?![{MARK}\n]){_OTHER})+|{MARK}+|\n")
+_IS_MARK, _IS_OTHER, _IS_LETTER, _IS_BREAK = range(4)
 
 
-class Memory(dict):
-    """Numbers of the words met so far, with the ids of each; a new word gets the next number."""
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, _IS_OTHER, dtype=np.uint8)
+    for run in re.finditer(f"{_LETTER}+", "".join(map(chr, range(len(kinds))))):
+        kinds[run.start() : run.end()] = _IS_LETTER
+    kinds[ord(MARK)], kinds[ord("\n")] = _IS_MARK, _IS_BREAK
+    return kinds
+
+
+class Memory:
+    """The words met so far by their hashes, numbered as they came, with the ids of each."""
 
     def __init__(self) -> None:
         self.apart: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
+        self.hashes, self.numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.new: list[str] = []
         self.begins, self.sizes, self.ids = array("q"), array("q"), array("i")
 
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
+    def words_of(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's words; a new word gets the next number."""
+        text = "".join(f" {t}\n" if t else "\n" for t in texts).replace(" ", MARK)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        kinds = _kinds()[codes]
+        begins = np.flatnonzero(np.r_[True, (kinds[1:] < kinds[:-1]) | (kinds[1:] == _IS_BREAK)])
+        ends = np.r_[begins[1:], len(codes)]
+        hashes, first, place = np.unique(hash_values(codes + np.uint64(1), begins, ends), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        numbers = np.empty(len(hashes), dtype=np.int64)
+        numbers[known] = self.numbers[at[known]]
+        numbers[~known] = np.arange(len(known) - known.sum()) + len(self.hashes)
+        self.new += [text[begins[i] : ends[i]] for i in first[~known].tolist()]
+        self.hashes = np.insert(self.hashes, at[~known], hashes[~known])
+        self.numbers = np.insert(self.numbers, at[~known], numbers[~known])
+        limits = np.searchsorted(begins, np.cumsum([len(t) + 2 if t else 1 for t in texts]))
+        return [words[:-1] for words in np.split(numbers[place], limits[:-1])]  # without the break after each text
 
 
 _memory: dict[str, Memory] = {}  # kept by a worker process from task to task
@@ -71,8 +100,11 @@ class PieceModel:
                 endings.setdefault(piece[-2:], set()).add(len(piece))
         # The lengths of pieces by their last two characters, longest first.
         self.lengths = {ending: sorted(found, reverse=True) for ending, found in endings.items()}
-        self.output = {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
-        self.output |= {i: bytes([value]) for value, i in self.bytes.items()}
+        self.output = np.full(source.get_piece_size() + 1, b"", dtype=object)  # the last one is for all other ids
+        for piece, i in self.ids.items():
+            self.output[i] = piece.replace(MARK, " ").encode()
+        for value, i in self.bytes.items():
+            self.output[i] = bytes([value])
         self.path = path
         self.memory = _memory.setdefault(path, Memory())
 
@@ -144,12 +176,11 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of each text; null stays null and an empty text has none."""
         memory = self.memory
-        if len(memory) > REMEMBERED:
+        if len(memory.hashes) > REMEMBERED:
             memory.forget()
         if len(memory.apart) > 4 * REMEMBERED:
             memory.apart.clear()
-        marked = [_WORDS.findall((f" {t}" if t else "").replace(" ", MARK)) for t in texts]
-        words = [np.fromiter(map(memory.__getitem__, m), np.int64, len(m)) for m in marked]
+        words = [own for low, high in text_groups(texts, 2_000_000) for own in memory.words_of(texts[low:high])]
         self.learn_words()
         begins, sizes = (np.array(a, dtype=np.int64) for a in (memory.begins, memory.sizes))
         known, result = np.array(memory.ids, dtype=np.int32), []
@@ -163,12 +194,14 @@ class PieceModel:
     def decode(self, ids: Iterable[int] | None) -> str | None:
         if ids is None:
             return None
-        text = b"".join(self.output.get(i, b"") for i in (ids.tolist() if isinstance(ids, np.ndarray) else ids))
+        found = np.asarray(ids if isinstance(ids, np.ndarray) else list(ids))
+        if found.dtype.kind != "i":  # a null among the ids
+            found = np.nan_to_num(found.astype(float), nan=-1).astype(np.int64)
+        last = len(self.output) - 1
+        text = b"".join(self.output[np.where((found >= 0) & (found < last), found, last)].tolist())
         return text.decode("utf-8", "replace")[1:]
 
 
-
-
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """Add each whole text's piece ids.  A null text has null, an empty one no ids; all other
     columns and repeated rows stay."""

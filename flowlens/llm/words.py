@@ -58,9 +58,14 @@ def text_groups(texts: Sequence[str | None], most_chars: int = 500_000) -> Itera
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of each of the given stretches of bytes."""
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_value[data] * powers[: len(data)], out=sums[1:])
+    return hash_values(_byte_value[data], starts, ends)
+
+
+def hash_values(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each of the given stretches of 64-bit numbers, none of which is zero."""
+    powers, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 

@@ -183,6 +183,28 @@ def test_pieces_equal_the_library_and_round_trip(spark):
         assert row.piece_ids == (None if row.text is None else library.encode(row.text))
 
 
+def test_words_of_whole_batches_equal_a_regular_expression():
+    draw = random.Random(11)
+    texts = [None, "", "\n", " ", *("".join(draw.choices("aBé日🙂 \u2581\n\t\x00.,_1²٣", k=draw.randrange(60))) for _ in range(3000))]
+    letter, other = r"[^\W\d_²³¹]", r"(?![▁\n])[\W\d_²³¹]"
+    pattern = re.compile(rf"▁*(?:{other})*{letter}+|▁*(?:{other})+|▁+|\n")
+    memory, named = pieces.Memory(), []
+    for low in (0, 1500):
+        part = texts[low : low + 1500]
+        numbers = memory.words_of(part)
+        named += memory.new[len(named) :]
+        assert [[named[i] for i in own] for own in numbers] == [
+            pattern.findall(f" {t}".replace(" ", "▁")) if t else [] for t in part]
+    assert len(named) == len(set(named)) == len(memory.hashes)
+
+
+def test_decoding_leaves_out_unknown_ids():
+    model = pieces.default_model()
+    ids = model.encode(["one two"])[0].tolist()
+    assert model.decode([-1, *ids, None, 10**6]) == model.decode(ids) == "one two"
+    assert model.decode([]) == "" and model.decode(None) is None
+
+
 def test_language_model_probabilities(spark):
     texts = [*family_texts(8, 12, 4), *ODD]
     model = ngrams.train_ngrams(docs_of(spark, texts))
